@@ -9,7 +9,7 @@ with no Python in the data path.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 ColumnOrName = Column | str
@@ -107,10 +107,23 @@ def payload_error(body: ColumnOrName, payload: ColumnOrName, decoded: ColumnOrNa
              .when(~is_json(decoded), F.lit(BAD_JSON)))
 
 
-def decoded_script(bodies: ColumnOrName, index: int | Column) -> Column:
-    """``struct(error, payload)`` for the script at ``index`` of a page."""
-    body = script_at(bodies, index)
-    payload = quoted_payload(body)
-    decoded = unescape_payload(payload)
-    error = payload_error(body, payload, decoded)
-    return F.struct(error.alias("error"), F.when(error.isNull(), decoded).alias("payload"))
+def decode_bodies(df: DataFrame, body: str = "_body") -> DataFrame:
+    """Add ``payload`` and ``error`` for the script body column ``body``, then drop it.
+
+    Each costly step (delimiter search, unescaping, JSON check) is its own
+    projection, so it runs once per row: Spark does not merge projections
+    that would repeat a costly expression, while expressions repeated in
+    conditional branches of one projection would be evaluated again.
+    """
+    keep = [c for c in df.columns if c != body]
+    step = df.select(*keep, F.col(body).isNull().alias("_no_script"), quoted_payload(body).alias("_raw"))
+    step = step.select(*keep, "_no_script", F.col("_raw").isNull().alias("_no_delim"),
+                       has_bad_escape("_raw").alias("_bad_escape"), unescape_payload("_raw").alias("_text"))
+    step = step.select(*keep, "_no_script", "_no_delim", "_bad_escape", "_text",
+                       is_json("_text").alias("_json"))
+    error = (F.when(F.col("_no_script"), F.lit(NO_SCRIPT))
+              .when(F.col("_no_delim"), F.lit(NO_DELIMITER))
+              .when(F.col("_bad_escape"), F.lit(BAD_ESCAPE))
+              .when(~F.col("_json"), F.lit(BAD_JSON)))
+    step = step.select(*keep, "_text", error.alias("error"))
+    return step.select(*keep, F.when(F.col("error").isNull(), F.col("_text")).alias("payload"), "error")

@@ -10,13 +10,19 @@ without writing.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from matchform import DEFAULT_AS_OF, DEFAULT_SEASON
+from matchform.plans import crawl as cr
 from matchform.plans import fixtures as fx
+from matchform.plans import ingest as ig
+from matchform.plans import pages as pg
 from matchform.plans import players as pl
 from matchform.plans import seasons as se
 from matchform.plans import team_form as tf
-from matchform.sources.sinks import default_warehouse, overwrite_table
+from matchform.sources.sinks import (
+    default_warehouse, overwrite_slices, overwrite_table, read_slices, shared_dir, slice_counts,
+)
 from matchform.sources.tables import Tables
 
 AS_OF = DEFAULT_AS_OF
@@ -207,3 +213,229 @@ def transform_raw_tables(spark: SparkSession, data_dir: str, warehouse: str | No
     counts = [("team_form", form.count()), ("team_future_opponents_ratings", outlook.count()),
               ("player_form", players.count())]
     return spark.createDataFrame(counts, "table_name string, rows bigint")
+
+
+# --- page archive -----------------------------------------------------------
+
+def _stage(spark: SparkSession):
+    """Cut lineage after parsing: a reliable checkpoint in the shared folder."""
+    shared_dir(spark)
+    return lambda df: df.checkpoint(eager=True)
+
+
+def _quarantine(spark: SparkSession, data_dir: str, warehouse: str | None, name: str, rows: DataFrame) -> None:
+    overwrite_table(rows, _warehouse(spark, data_dir, warehouse), f"quarantine/{name}")
+
+
+def page_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    return pg.page_index(_tables(spark, data_dir).page_archive())
+
+
+def extract_scripts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return pg.extract_scripts(_tables(spark, data_dir).page_archive())
+
+
+def decode_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
+    return pg.decode_payloads(_tables(spark, data_dir).page_archive())
+
+
+def page_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    return pg.page_quarantine(_tables(spark, data_dir).page_archive())
+
+
+def crawl_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    return pg.crawl_coverage(_tables(spark, data_dir).page_archive())
+
+
+def page_frontier(spark: SparkSession, data_dir: str, season: int = SEASON) -> DataFrame:
+    t = _tables(spark, data_dir)
+    return pg.page_frontier(t.team_matches(), t.player_seasons(), t.page_archive(), season)
+
+
+def ingest_player_seasons(spark: SparkSession, data_dir: str, warehouse: str | None = None,
+                          as_of: str = AS_OF) -> DataFrame:
+    """Write the league-season slices of the ``player`` table found in the archive."""
+    out = ig.ingest_player_seasons(_tables(spark, data_dir).page_archive(), as_of, _stage(spark))
+    _quarantine(spark, data_dir, warehouse, "ingest_player_seasons", out.quarantine)
+    return overwrite_slices(out.rows, _warehouse(spark, data_dir, warehouse), "player", ["league", "season"])
+
+
+def ingest_team_history(spark: SparkSession, data_dir: str, warehouse: str | None = None,
+                        as_of: str = AS_OF) -> DataFrame:
+    """Write the league-season slices of ``team_past_matches`` found in the archive."""
+    out = ig.ingest_team_history(_tables(spark, data_dir).page_archive(), as_of, _stage(spark))
+    _quarantine(spark, data_dir, warehouse, "ingest_team_history", out.quarantine)
+    return overwrite_slices(out.rows, _warehouse(spark, data_dir, warehouse), "team_past_matches",
+                            ["league", "season"])
+
+
+def ingest_team_fixtures(spark: SparkSession, data_dir: str, warehouse: str | None = None,
+                         season: int = SEASON, as_of: str = AS_OF) -> DataFrame:
+    """Write the season's ``team_match_data`` slices from the team pages."""
+    out = ig.ingest_team_fixtures(_tables(spark, data_dir).page_archive(), season, as_of, stage=_stage(spark))
+    _quarantine(spark, data_dir, warehouse, "ingest_team_fixtures", out.quarantine)
+    return overwrite_slices(out.rows, _warehouse(spark, data_dir, warehouse), "team_match_data",
+                            ["league", "season"])
+
+
+def ingest_team_rosters(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
+    out = ig.ingest_team_rosters(_tables(spark, data_dir).page_archive(), _stage(spark))
+    _quarantine(spark, data_dir, warehouse, "ingest_team_rosters", out.quarantine)
+    return out.rows
+
+
+def ingest_player_match_logs(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
+    out = ig.ingest_player_match_logs(_tables(spark, data_dir).page_archive(), _stage(spark))
+    _quarantine(spark, data_dir, warehouse, "ingest_player_match_logs", out.quarantine)
+    return out.rows
+
+
+def ingest_player_recent_matches(spark: SparkSession, data_dir: str, warehouse: str | None = None,
+                                 season: int = SEASON, last_n: int = 6) -> DataFrame:
+    """Replace ``player_recent_matches`` with the shortlist's newest entries from the player pages."""
+    out = ig.ingest_player_recent_matches(_tables(spark, data_dir).page_archive(), season, last_n,
+                                          stage=_stage(spark))
+    _quarantine(spark, data_dir, warehouse, "ingest_player_recent_matches", out.quarantine)
+    return overwrite_table(out.rows, _warehouse(spark, data_dir, warehouse), "player_recent_matches")
+
+
+def roster_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ig.roster_records(_tables(spark, data_dir).page_archive())
+
+
+def roster_shortlist(spark: SparkSession, data_dir: str, warehouse: str | None = None,
+                     season: int = SEASON, total_above: float = 4) -> DataFrame:
+    archive = _tables(spark, data_dir).page_archive()
+    _quarantine(spark, data_dir, warehouse, "roster_shortlist",
+                ig.ingest_team_rosters(archive).quarantine)
+    return ig.roster_shortlist(archive, season, total_above)
+
+
+def short_player_form(spark: SparkSession, data_dir: str, warehouse: str | None = None,
+                      season: int = SEASON, as_of: str = AS_OF) -> DataFrame:
+    out = cr.short_player_form(_tables(spark, data_dir).page_archive(), season, as_of, stage=_stage(spark))
+    _quarantine(spark, data_dir, warehouse, "short_player_form", out.quarantine)
+    return out.rows
+
+
+def squad_picks(spark: SparkSession, data_dir: str, season: int = SEASON, as_of: str = AS_OF,
+                pick: str = "lowest") -> DataFrame:
+    """Three active players per team among the 20 teams with the weakest defences ahead."""
+    short = cr.short_player_form(_tables(spark, data_dir).page_archive(), season, as_of).rows
+    return cr.squad_picks(short, venue_outlook(spark, data_dir, as_of), season, pick=pick)
+
+
+def merge_crawl_team_history(spark: SparkSession, data_dir: str, warehouse: str | None = None,
+                             as_of: str = AS_OF) -> DataFrame:
+    t = _tables(spark, data_dir)
+    out = cr.merge_crawl_team_history(t.team_matches(), t.page_archive(), as_of, _stage(spark))
+    _quarantine(spark, data_dir, warehouse, "merge_crawl_team_history", out.quarantine)
+    return overwrite_table(out.rows, _warehouse(spark, data_dir, warehouse), "team_matches")
+
+
+def merge_crawl_fixtures(spark: SparkSession, data_dir: str, warehouse: str | None = None,
+                         as_of: str = AS_OF) -> DataFrame:
+    t = _tables(spark, data_dir)
+    out = cr.merge_crawl_fixtures(t.fixtures(), t.page_archive(), as_of, _stage(spark))
+    _quarantine(spark, data_dir, warehouse, "merge_crawl_fixtures", out.quarantine)
+    return overwrite_table(out.rows, _warehouse(spark, data_dir, warehouse), "fixtures")
+
+
+def merge_crawl_player_seasons(spark: SparkSession, data_dir: str, warehouse: str | None = None,
+                               as_of: str = AS_OF) -> DataFrame:
+    t = _tables(spark, data_dir)
+    out = cr.merge_crawl_player_seasons(t.player_seasons(), t.page_archive(), as_of, _stage(spark))
+    _quarantine(spark, data_dir, warehouse, "merge_crawl_player_seasons", out.quarantine)
+    return overwrite_table(out.rows, _warehouse(spark, data_dir, warehouse), "player_seasons")
+
+
+def merge_crawl_appearances(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
+    t = _tables(spark, data_dir)
+    out = cr.merge_crawl_appearances(t.appearances(), t.fixtures(), t.page_archive(), _stage(spark))
+    _quarantine(spark, data_dir, warehouse, "merge_crawl_appearances", out.quarantine)
+    return overwrite_table(out.rows, _warehouse(spark, data_dir, warehouse), "appearances")
+
+
+def newly_played_fixtures(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _tables(spark, data_dir)
+    return cr.newly_played_fixtures(t.fixtures(), t.page_archive())
+
+
+def shortlist_changes(spark: SparkSession, data_dir: str, season: int = SEASON) -> DataFrame:
+    t = _tables(spark, data_dir)
+    return cr.shortlist_changes(t.player_seasons(), t.page_archive(), season)
+
+
+# --- whole crawl ------------------------------------------------------------
+
+SLICE = ["league", "season"]
+
+
+def _produced(df: DataFrame, slices: DataFrame) -> DataFrame:
+    return df.join(slices, SLICE, "left_semi")
+
+
+def _ingest_crawl_tables(spark: SparkSession, data_dir: str, warehouse: str | None, as_of: str):
+    """Ingest a crawl into the four raw tables; returns them (produced slices only) and the slice list."""
+    archive = _tables(spark, data_dir).page_archive()
+    wh = _warehouse(spark, data_dir, warehouse)
+    stage = _stage(spark)
+
+    players = ig.ingest_player_seasons(archive, as_of, stage)
+    player_slices = stage(players.rows.select(*SLICE).distinct())
+    player = _produced(overwrite_slices(players.rows, wh, "player", SLICE), player_slices)
+    # The shortlist is read from the player table this run has just written.
+    recent = ig.ingest_player_recent_matches(archive, None, 6, stage=stage, player_lines=player)
+    recent_slices = stage(recent.rows.select(*SLICE).distinct())
+    recent_rows = _produced(overwrite_slices(recent.rows, wh, "player_recent_matches", SLICE), recent_slices)
+
+    history = ig.ingest_team_history(archive, as_of, stage)
+    history_slices = stage(history.rows.select(*SLICE).distinct())
+    past = _produced(overwrite_slices(history.rows, wh, "team_past_matches", SLICE), history_slices)
+    # The team list (every team on a valid league page) is stored beside the
+    # history and read back, so fixtures are fetched for exactly those teams.
+    team_list = ig.league_teams(stage(ig.stage_team_histories(archive)))
+    team_list_slices = stage(team_list.select(*SLICE).distinct())
+    teams = _produced(overwrite_slices(team_list, wh, "league_teams", SLICE), team_list_slices)
+    fixtures = ig.ingest_team_fixtures(archive, None, as_of, stage=stage, teams=teams)
+    fixture_slices = stage(fixtures.rows.select(*SLICE).distinct())
+    match_data = _produced(overwrite_slices(fixtures.rows, wh, "team_match_data", SLICE), fixture_slices)
+
+    quarantine = (players.quarantine.unionByName(recent.quarantine).unionByName(history.quarantine)
+                  .unionByName(fixtures.quarantine).dropDuplicates(["url", "reason", "script_index"]))
+    _quarantine(spark, data_dir, warehouse, "ingest_crawl", quarantine)
+    return {"player": player, "player_recent_matches": recent_rows, "team_past_matches": past,
+            "team_match_data": match_data}
+
+
+def ingest_crawl(spark: SparkSession, data_dir: str, warehouse: str | None = None,
+                 as_of: str = AS_OF) -> DataFrame:
+    """Ingest the whole archive into the four raw tables, replacing only the slices it covers.
+
+    Order: player lines, then the recent matches of the shortlist read
+    from the written player table; team histories, then the fixtures of
+    the stored team list.  Every write is a dynamic partition overwrite of
+    (league, season) slices, so a rerun, or a rerun after a stop at any
+    point, leaves the same tables.  Returns the row count of every slice
+    written.
+    """
+    tables = _ingest_crawl_tables(spark, data_dir, warehouse, as_of)
+    counts = [slice_counts(df, name, SLICE) for name, df in tables.items()]
+    out = counts[0]
+    for c in counts[1:]:
+        out = out.unionByName(c)
+    return out
+
+
+def crawl_to_fixture_picks(spark: SparkSession, data_dir: str, warehouse: str | None = None,
+                           teams: int = 6, nulls: str = "first", season: int = SEASON,
+                           as_of: str = AS_OF) -> DataFrame:
+    """From stored pages alone: ingest, rebuild form and outlook, and report the fixture picks."""
+    wh = _warehouse(spark, data_dir, warehouse)
+    raw = _ingest_crawl_tables(spark, data_dir, warehouse, as_of)
+    form = overwrite_table(tf.team_form(raw["team_past_matches"]), wh, "team_form")
+    outlook = overwrite_table(fx.fixture_outlook(raw["team_match_data"], form), wh,
+                              "team_future_opponents_ratings")
+    recent = raw["player_recent_matches"].where(F.col("season") == season)
+    players = overwrite_table(pl.player_form(recent, as_of), wh, "player_form")
+    return pl.fixture_picks(fx.easiest_fixtures(outlook, nulls), players, season, teams)

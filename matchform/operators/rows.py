@@ -66,3 +66,34 @@ def null_order(c: Column, descending: bool, nulls: str) -> Column:
     if descending:
         return c.desc_nulls_first() if nulls == "first" else c.desc_nulls_last()
     return c.asc_nulls_first() if nulls == "first" else c.asc_nulls_last()
+
+
+
+def explode_array(df: DataFrame, keep: Sequence[str], array: Column | str, name: str = "_e",
+                  position: str | None = None) -> DataFrame:
+    """One row per element of ``array`` (none for a null or empty array), keeping ``keep``.
+
+    Written with ``posexplode_outer`` and a filter on the generated position:
+    for a plain ``explode`` Spark infers a ``size(array) > 0`` filter and
+    pushes it below the projections that compute the array, copying a costly
+    computation (page parsing) into the predicate.
+    """
+    arr = F.col(array) if isinstance(array, str) else array
+    out = df.select(*keep, F.posexplode_outer(arr).alias("_pos", name)).where(F.col("_pos").isNotNull())
+    if position:
+        return out.select(*keep, F.col("_pos").cast("int").alias(position), name)
+    return out.select(*keep, name)
+
+
+def rows_where(df: DataFrame, condition: Column, columns: Sequence[Column]) -> DataFrame:
+    """``columns`` of the rows meeting ``condition``, selected through a generator.
+
+    A plain filter on a column computed by costly expressions (page
+    parsing) is pushed below the projections with the expressions copied
+    into the predicate, so they run again.  Selecting through a generator
+    keeps the predicate above the computed columns.
+    """
+    packed = F.struct(*columns)
+    kept = F.when(condition, F.array(packed))
+    out = explode_array(df, [], kept, name="_row")
+    return out.select("_row.*")

@@ -24,11 +24,12 @@ from pyspark.sql import functions as F
 from matchform.functions.columns import as_of_timestamp, opponent_by_name
 from matchform.functions.pages import (
     FETCH_FAILED, LEAGUE_PLAYERS_SCRIPT, LEAGUE_TEAMS_SCRIPT, MISSING_FIELD, BAD_SHAPE, BAD_VALUE,
-    PLAYER_MATCHES_SCRIPT, TEAM_FIXTURES_SCRIPT, TEAM_ROSTER_SCRIPT, decoded_script, script_bodies,
+    PLAYER_MATCHES_SCRIPT, TEAM_FIXTURES_SCRIPT, TEAM_ROSTER_SCRIPT, decode_bodies, script_bodies,
 )
 from matchform.functions.records import (
     Field, fields_present, parse_records, records_error, typed_records, values_typed,
 )
+from matchform.operators.rows import explode_array, rows_where
 from matchform.plans.pages import player_page_url, team_page_url
 from matchform.plans.players import shortlist_rule
 from matchform.sources.archive import DEFAULT_BASE_URL, fetch_summary, latest_pages
@@ -101,9 +102,9 @@ RECENT_FIELDS = [
 
 def page_payload(pages: DataFrame, index: int, keep: list[str]) -> DataFrame:
     """``keep`` columns of each page with the decoded payload of one script."""
-    d = decoded_script(script_bodies("html"), index)
-    return pages.select(*keep, F.lit(index).alias("script_index"), d.alias("_d")).select(
-        *keep, "script_index", F.col("_d.payload").alias("payload"), F.col("_d.error").alias("error"))
+    bodies = pages.select(*keep, F.lit(index).alias("script_index"),
+                          F.get(script_bodies("html"), F.lit(index)).alias("_body"))
+    return decode_bodies(bodies)
 
 
 def stage_records(payloads: DataFrame, fields: list[Field], keep: list[str], slice_n: int | None = None) -> DataFrame:
@@ -112,17 +113,19 @@ def stage_records(payloads: DataFrame, fields: list[Field], keep: list[str], sli
     With ``slice_n`` only the first ``slice_n`` records are typed and kept
     (the whole array is still checked).
     """
-    recs = parse_records(F.col("payload"))
-    error = F.coalesce(F.col("error"), records_error(recs, fields))
+    parsed = payloads.select(*keep, "script_index", "error", parse_records(F.col("payload")).alias("_recs"))
+    recs = F.col("_recs")
+    checked = parsed.select(*keep, "script_index", "_recs",
+                            F.coalesce(F.col("error"), records_error(recs, fields)).alias("error"))
     kept = F.slice(recs, 1, slice_n) if slice_n else recs
-    return payloads.select(*keep, "script_index", error.alias("error"),
-                           F.when(error.isNull(), typed_records(kept, fields)).alias("records"))
+    return checked.select(*keep, "script_index", "error",
+                          F.when(F.col("error").isNull(), typed_records(kept, fields)).alias("records"))
 
 
 def page_quarantine_rows(staged: DataFrame) -> DataFrame:
     """Quarantine rows of staged pages that failed."""
-    return staged.where(F.col("error").isNotNull()).select(
-        "url", "kind", F.col("error").alias("reason"), "script_index", "fetched_at")
+    return rows_where(staged, F.col("error").isNotNull(), [
+        F.col("url"), F.col("kind"), F.col("error").alias("reason"), F.col("script_index"), F.col("fetched_at")])
 
 
 def failed_fetches(archive: DataFrame, kind: str) -> DataFrame:
@@ -133,12 +136,9 @@ def failed_fetches(archive: DataFrame, kind: str) -> DataFrame:
 
 
 def exploded(staged: DataFrame, keep: list[str], position: str | None = None) -> DataFrame:
-    """One row per typed record of each valid staged page."""
-    valid = staged.where(F.col("error").isNull())
-    if position:
-        out = valid.select(*keep, F.posexplode("records").alias(position, "_r"))
-        return out.select(*keep, F.col(position).cast("int").alias(position), "_r.*")
-    return valid.select(*keep, F.explode("records").alias("_r")).select(*keep, "_r.*")
+    """One row per typed record of each valid staged page (invalid pages hold no records)."""
+    out = explode_array(staged, keep, "records", name="_r", position=position)
+    return out.select(*keep, *([position] if position else []), "_r.*")
 
 
 # --- league pages -------------------------------------------------------------
@@ -173,38 +173,39 @@ def stage_team_histories(archive: DataFrame) -> DataFrame:
     """
     pages = latest_pages(archive, "league")
     payloads = page_payload(pages, LEAGUE_TEAMS_SCRIPT, PAGE_COLUMNS)
-    teams = F.map_values(F.from_json(F.col("payload"), TEAMS_SCHEMA))
+    parsed = payloads.select(*PAGE_COLUMNS, "script_index", "error",
+                             F.map_values(F.from_json(F.col("payload"), TEAMS_SCHEMA)).alias("_teams"))
+    teams = F.col("_teams")
     shape = (F.when(teams.isNull(), F.lit(BAD_SHAPE))
               .when(~F.forall(teams, lambda t: t["title"].isNotNull() & t["history"].isNotNull()),
                     F.lit(MISSING_FIELD))
               .when(~F.forall(teams, lambda t: fields_present(t["history"], HISTORY_FIELDS)), F.lit(MISSING_FIELD))
               .when(~F.forall(teams, lambda t: values_typed(t["history"], HISTORY_FIELDS)), F.lit(BAD_VALUE)))
-    error = F.coalesce(F.col("error"), shape)
+    checked = parsed.select(*PAGE_COLUMNS, "script_index", "_teams",
+                            F.coalesce(F.col("error"), shape).alias("error"))
     typed = F.transform(teams, lambda t: F.struct(t["title"].alias("team"),
                                                   typed_records(t["history"], HISTORY_FIELDS).alias("history")))
-    return payloads.select(*PAGE_COLUMNS, "script_index", error.alias("error"),
-                           F.when(error.isNull(), typed).alias("records"))
+    return checked.select(*PAGE_COLUMNS, "script_index", "error",
+                          F.when(F.col("error").isNull(), typed).alias("records"))
 
 
 def ingest_team_history(archive: DataFrame, as_of: str, stage: Stage = _identity) -> PageTable:
     """League pages' team histories as ``team_past_matches``: one row per team and match."""
     staged = stage(stage_team_histories(archive))
-    teams = (staged.where(F.col("error").isNull())
-             .select("league", "season", F.explode("records").alias("_t")))
-    rows = teams.select("league", "season", F.col("_t.team").alias("team"),
-                        F.posexplode("_t.history").alias("match_seq", "_h"))
-    rows = rows.select("league", "season", "team", F.col("match_seq").cast("int").alias("match_seq"), "_h.*",
-                       as_of_timestamp(as_of).alias("updated_at"))
+    teams = explode_array(staged, ["league", "season"], "records", name="_t")
+    teams = teams.select("league", "season", F.col("_t.team").alias("team"), F.col("_t.history").alias("_hist"))
+    rows = explode_array(teams, ["league", "season", "team"], "_hist", name="_h", position="match_seq")
+    rows = rows.select("league", "season", "team", "match_seq", "_h.*", as_of_timestamp(as_of).alias("updated_at"))
     quarantine = page_quarantine_rows(staged).unionByName(failed_fetches(archive, "league"))
     return PageTable(rows.select(*TEAM_HISTORY_COLUMNS), quarantine)
 
 
 def league_teams(staged_histories: DataFrame, season: int | None = None) -> DataFrame:
     """Distinct (league, season, team) of valid league pages, empty histories included."""
-    valid = staged_histories.where(F.col("error").isNull())
+    valid = staged_histories
     if season is not None:
         valid = valid.where(F.col("season") == season)
-    return (valid.select("league", "season", F.explode("records").alias("_t"))
+    return (explode_array(valid, ["league", "season"], "records", name="_t")
             .select("league", "season", F.col("_t.team").alias("team")).distinct())
 
 
@@ -238,10 +239,17 @@ def _with_fetch_reason(missing: DataFrame, archive: DataFrame, kind: str) -> Dat
                     "script_index", F.coalesce("fetched_at", "latest_fetched_at").alias("fetched_at"))
 
 
-def ingest_team_fixtures(archive: DataFrame, season: int, as_of: str, base_url: str = DEFAULT_BASE_URL,
-                         stage: Stage = _identity) -> PageTable:
-    """Fixture lists of every team on the season's valid league pages (``team_match_data``)."""
-    teams = league_teams(stage(stage_team_histories(archive)), season)
+def ingest_team_fixtures(archive: DataFrame, season: int | None, as_of: str, base_url: str = DEFAULT_BASE_URL,
+                         stage: Stage = _identity, teams: DataFrame | None = None) -> PageTable:
+    """Fixture lists of every team on the season's valid league pages (``team_match_data``).
+
+    ``season=None`` covers every season.  ``teams`` (league, season, team)
+    replaces the team list read from the league pages.
+    """
+    if teams is None:
+        teams = league_teams(stage(stage_team_histories(archive)), season)
+    elif season is not None:
+        teams = teams.where(F.col("season") == season)
     keys = teams.withColumn("url", team_page_url(F.col("team"), F.col("season"), base_url))
     found, missing = _keyed_pages(keys, latest_pages(archive, "team"), "team")
     staged = stage(stage_team_fixtures(found, ["url", "fetched_at", "kind", "league", "season", "team"]))
@@ -283,12 +291,21 @@ def ingest_team_rosters(archive: DataFrame, stage: Stage = _identity) -> PageTab
 MATCH_LOG_COLUMNS = (["player_id", "log_pos"] + [f.name for f in MATCH_LOG_FIELDS] + ["fetched_at"])
 
 
-def ingest_player_match_logs(archive: DataFrame, stage: Stage = _identity) -> PageTable:
-    """Every player page's full match log as typed rows with their log position."""
+def stage_match_logs(archive: DataFrame) -> DataFrame:
+    """Full match logs of every latest player page, staged per page."""
     pages = latest_pages(archive, "player").withColumnRenamed("key", "player_id")
     keep = ["url", "fetched_at", "kind", "player_id"]
-    staged = stage(stage_records(page_payload(pages, PLAYER_MATCHES_SCRIPT, keep), MATCH_LOG_FIELDS, keep))
-    rows = exploded(staged, ["player_id", "fetched_at"], position="log_pos").select(*MATCH_LOG_COLUMNS)
+    return stage_records(page_payload(pages, PLAYER_MATCHES_SCRIPT, keep), MATCH_LOG_FIELDS, keep)
+
+
+def match_log_rows(staged: DataFrame) -> DataFrame:
+    return exploded(staged, ["player_id", "fetched_at"], position="log_pos").select(*MATCH_LOG_COLUMNS)
+
+
+def ingest_player_match_logs(archive: DataFrame, stage: Stage = _identity) -> PageTable:
+    """Every player page's full match log as typed rows with their log position."""
+    staged = stage(stage_match_logs(archive))
+    rows = match_log_rows(staged)
     quarantine = page_quarantine_rows(staged).unionByName(failed_fetches(archive, "player"))
     return PageTable(rows, quarantine)
 
@@ -318,26 +335,30 @@ def recent_from_pages(players: DataFrame, archive: DataFrame, last_n: int, keep:
     return PageTable(rows, quarantine)
 
 
-def crawl_shortlist(player_lines: DataFrame, season: int) -> DataFrame:
-    """Shortlisted lines of a season: league, player_id, player_name, team."""
-    return (player_lines.where((F.col("season") == season) & shortlist_rule())
-            .select("league", F.col("id").alias("player_id"), "player_name", F.col("team_title").alias("team")))
+def crawl_shortlist(player_lines: DataFrame, season: int | None) -> DataFrame:
+    """Shortlisted lines: league, season, player_id, player_name, team (one season, or all with None)."""
+    lines = player_lines if season is None else player_lines.where(F.col("season") == season)
+    return lines.where(shortlist_rule()).select(
+        "league", "season", F.col("id").alias("player_id"), "player_name", F.col("team_title").alias("team"))
 
 
-def ingest_player_recent_matches(archive: DataFrame, season: int, last_n: int = 6,
+def ingest_player_recent_matches(archive: DataFrame, season: int | None, last_n: int = 6,
                                  base_url: str = DEFAULT_BASE_URL, stage: Stage = _identity,
                                  player_lines: DataFrame | None = None) -> PageTable:
     """Shortlisted players' first ``last_n`` log entries from their pages (``player_recent_matches``).
 
     The shortlist comes from the season's valid league pages unless
-    ``player_lines`` (an already ingested player table) is given.
+    ``player_lines`` (an already ingested player table) is given.  With
+    ``season=None`` every season's shortlist is used and rows keep a
+    ``season`` column after the listed ones.
     """
     if player_lines is None:
-        player_lines = ingest_player_seasons(archive, "1970-01-01 00:00:00", stage).rows
+        player_lines = exploded(stage(stage_player_lines(archive)), ["league", "season"])
     players = crawl_shortlist(player_lines, season)
-    recent = recent_from_pages(players, archive, last_n, ["league", "player_id", "player_name", "team"],
-                               base_url, stage)
-    return PageTable(recent.rows.select(*RECENT_COLUMNS), recent.quarantine)
+    keep = ["league", "season", "player_id", "player_name", "team"]
+    recent = recent_from_pages(players, archive, last_n, keep, base_url, stage)
+    columns = RECENT_COLUMNS if season is not None else RECENT_COLUMNS + ["season"]
+    return PageTable(recent.rows.select(*columns), recent.quarantine)
 
 
 def _first(values: Column) -> Column:
@@ -354,10 +375,10 @@ def stage_rosters_dynamic(archive: DataFrame, season: int | None = None) -> Data
     if season is not None:
         pages = pages.where(F.col("season") == season)
     keep = ["url", "fetched_at", "kind", "season", "team"]
-    payloads = page_payload(pages, TEAM_ROSTER_SCRIPT, keep).where(F.col("error").isNull())
-    recs = F.from_json(F.col("payload"), "array<map<string,variant>>")
-    texts = F.transform(recs, lambda r: F.transform_values(r, lambda k, v: v.cast("string")))
-    return payloads.select(*keep, texts.alias("records")).where(F.col("records").isNotNull()).select(
+    payloads = page_payload(pages, TEAM_ROSTER_SCRIPT, keep)
+    recs = payloads.select(*keep, F.from_json(F.col("payload"), "array<map<string,variant>>").alias("_recs"))
+    texts = F.transform("_recs", lambda r: F.transform_values(r, lambda k, v: v.cast("string")))
+    return recs.select(*keep, texts.alias("records")).select(
         *keep, "records", F.coalesce(F.map_keys(_first(F.col("records"))), F.array().cast("array<string>"))
         .alias("fields"))
 
@@ -365,16 +386,15 @@ def stage_rosters_dynamic(archive: DataFrame, season: int | None = None) -> Data
 def roster_records(archive: DataFrame) -> DataFrame:
     """Rosters flattened to (record, field, value) rows, fields from each page's first record."""
     staged = stage_rosters_dynamic(archive)
-    per_record = staged.select("season", "team", "fields", F.posexplode("records").alias("record_pos", "_r"))
-    return per_record.select("season", "team", F.col("record_pos").cast("int").alias("record_pos"),
-                             F.explode("fields").alias("field"), "_r").select(
-        "season", "team", "record_pos", "field", F.col("_r")[F.col("field")].alias("value"))
+    per_record = explode_array(staged, ["season", "team", "fields"], "records", name="_r", position="record_pos")
+    per_field = explode_array(per_record, ["season", "team", "record_pos", "_r"], "fields", name="field")
+    return per_field.select("season", "team", "record_pos", "field", F.col("_r")[F.col("field")].alias("value"))
 
 
 def roster_shortlist(archive: DataFrame, season: int, total_above: float = 4) -> DataFrame:
     """Roster players whose season xG + xA exceeds ``total_above`` (strict)."""
     staged = stage_rosters_dynamic(archive, season)
-    per_record = staged.select("season", "team", "fields", F.explode("records").alias("_r"))
+    per_record = explode_array(staged, ["season", "team", "fields"], "records", name="_r")
 
     def field(name: str) -> Column:
         return F.when(F.array_contains("fields", name), F.col("_r")[name])
