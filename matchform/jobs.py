@@ -21,7 +21,7 @@ from matchform.plans import players as pl
 from matchform.plans import seasons as se
 from matchform.plans import team_form as tf
 from matchform.sources.sinks import (
-    default_warehouse, overwrite_slices, overwrite_table, read_slices, shared_dir, slice_counts,
+    default_warehouse, overwrite_slices, overwrite_table, shared_dir, slice_counts, stage_table,
 )
 from matchform.sources.tables import Tables
 
@@ -218,9 +218,9 @@ def transform_raw_tables(spark: SparkSession, data_dir: str, warehouse: str | No
 # --- page archive -----------------------------------------------------------
 
 def _stage(spark: SparkSession):
-    """Cut lineage after parsing: a reliable checkpoint in the shared folder."""
+    """Cut lineage after parsing: the parsed pages become a table in the shared folder."""
     shared_dir(spark)
-    return lambda df: df.checkpoint(eager=True)
+    return stage_table
 
 
 def _quarantine(spark: SparkSession, data_dir: str, warehouse: str | None, name: str, rows: DataFrame) -> None:
@@ -381,25 +381,25 @@ def _ingest_crawl_tables(spark: SparkSession, data_dir: str, warehouse: str | No
     wh = _warehouse(spark, data_dir, warehouse)
     stage = _stage(spark)
 
+    def write(rows: DataFrame, name: str) -> DataFrame:
+        # Slices produced are read from the staged rows, which are already stored.
+        produced = rows.select(*SLICE).distinct()
+        return _produced(overwrite_slices(rows, wh, name, SLICE), produced)
+
     players = ig.ingest_player_seasons(archive, as_of, stage)
-    player_slices = stage(players.rows.select(*SLICE).distinct())
-    player = _produced(overwrite_slices(players.rows, wh, "player", SLICE), player_slices)
+    player = write(players.rows, "player")
     # The shortlist is read from the player table this run has just written.
     recent = ig.ingest_player_recent_matches(archive, None, 6, stage=stage, player_lines=player)
-    recent_slices = stage(recent.rows.select(*SLICE).distinct())
-    recent_rows = _produced(overwrite_slices(recent.rows, wh, "player_recent_matches", SLICE), recent_slices)
+    recent_rows = write(recent.rows, "player_recent_matches")
 
-    history = ig.ingest_team_history(archive, as_of, stage)
-    history_slices = stage(history.rows.select(*SLICE).distinct())
-    past = _produced(overwrite_slices(history.rows, wh, "team_past_matches", SLICE), history_slices)
+    staged_histories = stage(ig.stage_team_histories(archive))
+    history = ig.ingest_team_history(archive, as_of, staged=staged_histories)
+    past = write(history.rows, "team_past_matches")
     # The team list (every team on a valid league page) is stored beside the
     # history and read back, so fixtures are fetched for exactly those teams.
-    team_list = ig.league_teams(stage(ig.stage_team_histories(archive)))
-    team_list_slices = stage(team_list.select(*SLICE).distinct())
-    teams = _produced(overwrite_slices(team_list, wh, "league_teams", SLICE), team_list_slices)
+    teams = write(ig.league_teams(staged_histories), "league_teams")
     fixtures = ig.ingest_team_fixtures(archive, None, as_of, stage=stage, teams=teams)
-    fixture_slices = stage(fixtures.rows.select(*SLICE).distinct())
-    match_data = _produced(overwrite_slices(fixtures.rows, wh, "team_match_data", SLICE), fixture_slices)
+    match_data = write(fixtures.rows, "team_match_data")
 
     quarantine = (players.quarantine.unionByName(recent.quarantine).unionByName(history.quarantine)
                   .unionByName(fixtures.quarantine).dropDuplicates(["url", "reason", "script_index"]))

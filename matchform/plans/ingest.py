@@ -189,9 +189,14 @@ def stage_team_histories(archive: DataFrame) -> DataFrame:
                           F.when(F.col("error").isNull(), typed).alias("records"))
 
 
-def ingest_team_history(archive: DataFrame, as_of: str, stage: Stage = _identity) -> PageTable:
-    """League pages' team histories as ``team_past_matches``: one row per team and match."""
-    staged = stage(stage_team_histories(archive))
+def ingest_team_history(archive: DataFrame, as_of: str, stage: Stage = _identity,
+                        staged: DataFrame | None = None) -> PageTable:
+    """League pages' team histories as ``team_past_matches``: one row per team and match.
+
+    ``staged`` passes histories already staged by :func:`stage_team_histories`.
+    """
+    if staged is None:
+        staged = stage(stage_team_histories(archive))
     teams = explode_array(staged, ["league", "season"], "records", name="_t")
     teams = teams.select("league", "season", F.col("_t.team").alias("team"), F.col("_t.history").alias("_hist"))
     rows = explode_array(teams, ["league", "season", "team"], "_hist", name="_h", position="match_seq")

@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import hashlib
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -97,3 +98,17 @@ def slice_counts(df: DataFrame, table_name: str, slice_cols: list[str]) -> DataF
     """One row per slice of a stored table: its name, slice keys and row count."""
     return (df.groupBy(*slice_cols).agg(F.count(F.lit(1)).alias("rows"))
               .select(F.lit(table_name).alias("table_name"), *slice_cols, "rows"))
+
+
+def stage_table(df: DataFrame, name: str = "stage") -> DataFrame:
+    """Materialise ``df`` once as a Parquet table in the shared folder and read it back.
+
+    Cuts the lineage after costly work (page parsing) so that every later
+    use reads the stored rows instead of recomputing them, and a lost
+    executor re-reads files instead of re-parsing.  Each call writes a new
+    folder under ``<shared dir>/matchform-stage``.
+    """
+    spark = df.sparkSession
+    path = f"{shared_dir(spark)}/matchform-stage/{name}-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
