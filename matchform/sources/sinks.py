@@ -17,7 +17,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, MapType, StructType
 
 WAREHOUSE_SUBDIR = "matchform-warehouse"
 
@@ -112,3 +112,27 @@ def stage_table(df: DataFrame, name: str = "stage") -> DataFrame:
     path = f"{shared_dir(spark)}/matchform-stage/{name}-{uuid.uuid4().hex}"
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
+
+
+def jdbc_ready(df: DataFrame) -> DataFrame:
+    """List and struct columns as compact JSON text, for databases without array types.
+
+    Order and non-ASCII text are kept; other columns (dates included) are
+    unchanged.
+    """
+    cols = []
+    for field in df.schema.fields:
+        if isinstance(field.dataType, (ArrayType, MapType, StructType)):
+            cols.append(F.to_json(F.col(field.name)).alias(field.name))
+        else:
+            cols.append(F.col(field.name))
+    return df.select(*cols)
+
+
+def publish_jdbc(tables: dict[str, DataFrame], url: str, properties: dict[str, str] | None = None) -> None:
+    """Replace each named table in a SQL database through Spark's JDBC writer.
+
+    Writes no index column; list columns go as JSON text.
+    """
+    for name, df in tables.items():
+        jdbc_ready(df).write.mode("overwrite").jdbc(url, name, properties=properties or {})
