@@ -24,6 +24,7 @@ from matchform.sources.sinks import (
     default_warehouse, overwrite_slices, overwrite_table, shared_dir, slice_counts, stage_table,
 )
 from matchform.sources.tables import Tables
+from matchform.streaming import streams as st
 
 AS_OF = DEFAULT_AS_OF
 SEASON = DEFAULT_SEASON
@@ -439,3 +440,46 @@ def crawl_to_fixture_picks(spark: SparkSession, data_dir: str, warehouse: str |
     recent = raw["player_recent_matches"].where(F.col("season") == season)
     players = overwrite_table(pl.player_form(recent, as_of), wh, "player_form")
     return pl.fixture_picks(fx.easiest_fixtures(outlook, nulls), players, season, teams)
+
+
+# --- streams ----------------------------------------------------------------
+
+def _stream_run(spark: SparkSession, data_dir: str, warehouse: str | None, name: str) -> st.StreamRun:
+    return st.stream_layout(_warehouse(spark, data_dir, warehouse), name)
+
+
+def stream_appearances_latest(spark: SparkSession, data_dir: str, warehouse: str | None = None,
+                              files_per_trigger: int | None = None) -> DataFrame:
+    """Upsert appearance loads as they arrive; returns the cleaned table once caught up.
+
+    Rerunning with the same warehouse resumes from the stream's checkpoint.
+    """
+    table = st.run_appearances(spark, data_dir, _stream_run(spark, data_dir, warehouse, "appearances_latest"),
+                               files_per_trigger)
+    return st.appearances_view(table, spark)
+
+
+def stream_player_seasons(spark: SparkSession, data_dir: str, warehouse: str | None = None,
+                          files_per_trigger: int | None = None) -> DataFrame:
+    """Keep the player season table current from league page fetches; returns it once caught up."""
+    spec = st.player_season_pages()
+    run = _stream_run(spark, data_dir, warehouse, "player_seasons")
+    table = st.run_pages(spark, data_dir, run, spec, files_per_trigger)
+    return st.page_rows_view(table, spec, spark)
+
+
+def stream_fixture_updates(spark: SparkSession, data_dir: str, warehouse: str | None = None,
+                           files_per_trigger: int | None = None) -> DataFrame:
+    """Keep each team's fixture list current from team page fetches; returns it once caught up."""
+    spec = st.fixture_pages()
+    run = _stream_run(spark, data_dir, warehouse, "fixture_updates")
+    table = st.run_pages(spark, data_dir, run, spec, files_per_trigger)
+    return st.page_rows_view(table, spec, spark)
+
+
+def stream_team_form(spark: SparkSession, data_dir: str, warehouse: str | None = None, last_n: int = 6,
+                     venue_weight: float = 1.0, files_per_trigger: int | None = None) -> DataFrame:
+    """Keep team form current as match rows arrive; returns it once caught up."""
+    run = _stream_run(spark, data_dir, warehouse, f"team_form_{last_n}_{venue_weight:g}")
+    table = st.run_team_form(spark, data_dir, run, last_n, venue_weight, files_per_trigger)
+    return table.read(spark).select(*tf.FORM_COLUMNS)

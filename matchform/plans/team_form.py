@@ -85,23 +85,26 @@ def _one_per_match(df: DataFrame) -> DataFrame:
     )
 
 
+def keep_last_matches(rows: DataFrame, last_n: int | None) -> DataFrame:
+    """One row per match among each team's last ``last_n`` distinct matches (all with ``None``)."""
+    if last_n is None:
+        # Copies collapse in a first aggregate keyed by match, so a team with
+        # very many rows is pre-aggregated before the per-team exchange.
+        return _one_per_match(rows)
+    # dense_rank keeps every copy of the last ``last_n`` distinct matches;
+    # the limit runs map-side before the per-team exchange.
+    w = Window.partitionBy(*TEAM_KEYS).orderBy(F.col("match_seq").desc())
+    rows = rows.withColumn("_r", F.dense_rank().over(w)).where(F.col("_r") <= last_n).drop("_r")
+    return _one_per_match(rows)
+
+
 def team_form(matches: DataFrame, last_n: int | None = 6, venue_weight: float = 1.0) -> DataFrame:
     """Form over each team's last ``last_n`` matches of a league-season.
 
     ``last_n=None`` uses every match.  Totals and venue averages are over
     the last matches overall, not the last ones at each venue.
     """
-    rows = matches.select(*MATCH_KEYS, "h_a", "xG", "xGA", "xpts")
-    if last_n is None:
-        # Copies collapse in a first aggregate keyed by match, so a team with
-        # very many rows is pre-aggregated before the per-team exchange.
-        rows = _one_per_match(rows)
-    else:
-        # dense_rank keeps every copy of the last ``last_n`` distinct matches;
-        # the limit runs map-side before the per-team exchange.
-        w = Window.partitionBy(*TEAM_KEYS).orderBy(F.col("match_seq").desc())
-        rows = rows.withColumn("_r", F.dense_rank().over(w)).where(F.col("_r") <= last_n)
-        rows = _one_per_match(rows)
+    rows = keep_last_matches(matches.select(*MATCH_KEYS, "h_a", "xG", "xGA", "xpts"), last_n)
     parts = _venue_parts(F.col("xG"), F.col("xGA"), F.col("h_a"))
     totals = rows.select(*TEAM_KEYS, "xG", "xGA", "xpts", *[c.alias(n) for n, c in parts.items()])
     totals = totals.groupBy(*TEAM_KEYS).agg(*_form_totals())
