@@ -18,6 +18,7 @@ from matchform.plans import fixtures as fx
 from matchform.plans import ingest as ig
 from matchform.plans import pages as pg
 from matchform.plans import players as pl
+from matchform.plans import ratings as ra
 from matchform.plans import seasons as se
 from matchform.plans import team_form as tf
 from matchform.sources.sinks import (
@@ -483,3 +484,10 @@ def stream_team_form(spark: SparkSession, data_dir: str, warehouse: str | None =
     run = _stream_run(spark, data_dir, warehouse, f"team_form_{last_n}_{venue_weight:g}")
     table = st.run_team_form(spark, data_dir, run, last_n, venue_weight, files_per_trigger)
     return table.read(spark).select(*tf.FORM_COLUMNS)
+
+
+# --- ratings and model --------------------------------------------------------
+
+def schedule_adjusted_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Team strength per league-season from xG margins, adjusted for the opponents faced."""
+    return ra.schedule_adjusted_ratings(_tables(spark, data_dir).fixtures())
