@@ -18,6 +18,7 @@ from matchform.plans import fixtures as fx
 from matchform.plans import ingest as ig
 from matchform.plans import pages as pg
 from matchform.plans import players as pl
+from matchform.plans import model as mo
 from matchform.plans import ratings as ra
 from matchform.plans import seasons as se
 from matchform.plans import team_form as tf
@@ -491,3 +492,8 @@ def stream_team_form(spark: SparkSession, data_dir: str, warehouse: str | None =
 def schedule_adjusted_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Team strength per league-season from xG margins, adjusted for the opponents faced."""
     return ra.schedule_adjusted_ratings(_tables(spark, data_dir).fixtures())
+
+
+def next_match_xtotal_model(spark: SparkSession, data_dir: str, holdout: float = 0.2) -> DataFrame:
+    """Fit the next-match xG + xA model on earlier matches and score every player's next match."""
+    return mo.next_match_xtotal_model(_tables(spark, data_dir).appearances(), holdout)
