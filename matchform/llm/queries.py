@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from matchform.llm.byte_pairs import token_bytes, token_ids
 from matchform.llm.common import staged, word_count
+from matchform.llm.exact_dedup import mark_duplicates
 from matchform.llm.mixing import mix_documents
 from matchform.llm.secret_scan import scan_secrets, spans_text
 from matchform.sources.tables import read_table
@@ -33,3 +35,18 @@ def document_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     sized = staged(docs.select("doc_id", "source", word_count("text").alias("words")), "document-words")
     mixed = mix_documents(sized, F.col("words"), MIX_WEIGHTS, keep=["doc_id"])
     return mixed.select("doc_id", "mix.size", "mix.source_size", "mix.target", "mix.taken", "mix.copies")
+
+
+def document_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Token ids of every document and the text they decode to, as digests."""
+    docs = read_table(spark, data_dir, "documents")
+    encoded = docs.select("doc_id", token_ids(spark, "text").alias("ids"))
+    decoded = encoded.withColumn("decoded", token_bytes(spark, "ids"))
+    return decoded.select("doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
+                          F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every document, which row of its equal texts stays."""
+    marked = mark_duplicates(read_table(spark, data_dir, "documents"), keep=["doc_id"])
+    return marked.select("doc_id", "duplicate.*")
