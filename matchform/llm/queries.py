@@ -6,10 +6,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matchform.llm.byte_pairs import token_bytes, token_ids
-from matchform.llm.common import staged, word_count
+from matchform.llm.common import staged, text_or_empty, word_count
 from matchform.llm.exact_dedup import mark_duplicates
 from matchform.llm.mixing import mix_documents
 from matchform.llm.secret_scan import scan_secrets, spans_text
+from matchform.llm.sharding import balanced_shards, text_link
+from matchform.llm.simhash import near_duplicates
 from matchform.sources.tables import read_table
 
 MIX_WEIGHTS = (5.0, 2.0, 1.0)
@@ -50,3 +52,20 @@ def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every document, which row of its equal texts stays."""
     marked = mark_duplicates(read_table(spark, data_dir, "documents"), keep=["doc_id"])
     return marked.select("doc_id", "duplicate.*")
+
+
+def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's SimHash fingerprint and the smallest id of its near-duplicates."""
+    found = near_duplicates(read_table(spark, data_dir, "documents"), keep=["doc_id"])
+    return found.select("doc_id", F.lower(F.lpad(F.hex("near.fingerprint"), 16, "0")).alias("fingerprint"), "near.component_id")
+
+
+def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Eight shards with equal row counts that keep copies of a text together."""
+    docs = read_table(spark, data_dir, "documents")
+    text = text_or_empty("text")
+    sized = docs.select("doc_id", (F.octet_length(text) + 1).cast("long").alias("size"), F.crc32(text.cast("binary")).alias("text_crc32"),
+                        text_link("text").alias("link"))
+    placed = balanced_shards(sized, F.col("link"), keep=["doc_id", "size", "text_crc32"])
+    return placed.select("doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "place.shard", "place.slot",
+                         F.lit(None).cast("int").alias("grown_shard"))
