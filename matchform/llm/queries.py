@@ -9,6 +9,8 @@ from matchform.llm.byte_pairs import token_bytes, token_ids
 from matchform.llm.common import staged, text_or_empty, word_count
 from matchform.llm.exact_dedup import mark_duplicates
 from matchform.llm.mixing import mix_documents
+from matchform.llm.nearest import scaled, top_inner_products
+from matchform.llm.ngram_quality import quality_scores
 from matchform.llm.secret_scan import scan_secrets, spans_text
 from matchform.llm.sharding import balanced_shards, text_link
 from matchform.llm.simhash import near_duplicates
@@ -69,3 +71,19 @@ def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     placed = balanced_shards(sized, F.col("link"), keep=["doc_id", "size", "text_crc32"])
     return placed.select("doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "place.shard", "place.slot",
                          F.lit(None).cast("int").alias("grown_shard"))
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 highest integer inner products of every twentieth vector with all others."""
+    vectors = read_table(spark, data_dir, "embeddings")
+    return top_inner_products(vectors, F.col("vec_id") % 20 == 0, vector=scaled("embedding", 64.0))
+
+
+def trusted_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ids of documents labelled as good."""
+    return read_table(spark, data_dir, "labels").where("quality = 1").select("doc_id")
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Perplexity of every document under a model of good documents, and whether it is accepted."""
+    return quality_scores(read_table(spark, data_dir, "documents"), trusted_documents(spark, data_dir))
