@@ -59,7 +59,7 @@ class Bounded(dict):
 class PieceEncoder:
     """Encodes single pieces (matches of the split pattern)."""
 
-    def __init__(self, ranks: dict[bytes, int], memo: int = 200_000):
+    def __init__(self, ranks: dict[bytes, int], memo: int = 100_000):
         self.ranks = ranks
         self.tokens = {rank: token for token, rank in ranks.items()}
         self.short = Bounded(self.merge, memo)
@@ -149,7 +149,9 @@ def token_ids(spark: SparkSession, text: str | Column, ranks_path: str | None =
 
         encoder, split = PieceEncoder(shared.value), regex.compile(pattern).findall
         for column in columns:
-            yield pa.array(encode_texts(column.to_pylist(), encoder, split), pa.binary())
+            # In parts, so that only some of a batch's texts are held as Python objects at a time.
+            yield pa.concat_arrays([pa.array(encode_texts(column.slice(at, 500).to_pylist(), encoder, split), pa.binary())
+                                    for at in range(0, max(len(column), 1), 500)])
 
     # Marked so that Spark runs it once when several results are derived from the ids.
     return encode.asNondeterministic()(text_or_empty(text))

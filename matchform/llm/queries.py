@@ -11,6 +11,7 @@ from matchform.llm.exact_dedup import mark_duplicates
 from matchform.llm.mixing import mix_documents
 from matchform.llm.nearest import scaled, top_inner_products
 from matchform.llm.ngram_quality import quality_scores
+from matchform.llm.repeated_text import remove_repeats
 from matchform.llm.secret_scan import scan_secrets, spans_text
 from matchform.llm.sharding import balanced_shards, text_link
 from matchform.llm.simhash import near_duplicates
@@ -87,3 +88,10 @@ def trusted_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Perplexity of every document under a model of good documents, and whether it is accepted."""
     return quality_scores(read_table(spark, data_dir, "documents"), trusted_documents(spark, data_dir))
+
+
+def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What removing repeated 200-byte strings takes from every document and leaves of it."""
+    cut = remove_repeats(read_table(spark, data_dir, "documents"))
+    return cut.select("doc_id", "n_bytes", (F.col("n_bytes") - F.octet_length("kept")).cast("long").alias("n_removed"),
+                      F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
