@@ -77,7 +77,8 @@ def spanning_links(values: np.ndarray, distance: int) -> tuple[np.ndarray, np.nd
         frontier, rest = [rest[0]], rest[1:]
         while frontier and len(rest):
             value = frontier.pop()
-            near = np.bitwise_count(rest ^ value) <= distance
+            # Counted unsigned: for signed integers numpy counts the bits of the absolute value.
+            near = np.bitwise_count((rest ^ value).view(np.uint64)) <= distance
             if near.any():
                 found = rest[near]
                 starts.append(np.full(len(found), value))
