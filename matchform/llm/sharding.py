@@ -36,18 +36,20 @@ def numbered(df: DataFrame, groups: list[str], key: str, name: str) -> DataFrame
 def wanted_moves(rows: DataFrame) -> DataFrame:
     """Where linked documents want to go: ``link``, ``shard`` and ``target``, only where they differ.
 
-    A shard without unlinked documents has no room and draws nobody, so a
-    group larger than a shard fills one after the other.
+    A shard without unlinked documents has no room and draws nobody.  Its
+    own documents gather in a shard with room, unless they are too many for
+    it, so a group larger than a shard fills one after the other.
     """
     held = rows.where("linked").groupBy("link", "shard").agg(F.count(F.lit(1)).alias("n"))
     room = rows.where(~F.col("linked")).groupBy("shard").agg(F.count(F.lit(1)).alias("room"))
-    held = held.join(room, "shard", "left").withColumn("open", F.col("room").isNotNull())
+    held = held.join(room, "shard", "left")
     # Equal counts are ordered by a hash, so that a group agrees on one shard but groups differ.
-    shard = F.struct("n", F.xxhash64("link", "shard").alias("tie"), "shard", "open")
+    shard = F.struct("n", F.xxhash64("link", "shard").alias("tie"), "shard", "room")
     best = held.groupBy("link").agg(F.sort_array(F.collect_list(shard), asc=False).alias("shards"))
-    own = held.select("link", "shard").join(best, "link")
-    choice = F.filter("shards", lambda s: s["open"] | (s["shard"] == F.col("shard")))
-    return own.select("link", "shard", choice[0]["shard"].alias("target")).where("target != shard")
+    own = held.join(best, "link")
+    own = own.withColumn("best", F.get(F.filter("shards", lambda s: s["room"].isNotNull()), F.lit(0)))
+    stays = F.col("room").isNull() & (F.col("n") > F.col("best.room"))
+    return own.where(~stays).select("link", "shard", F.col("best.shard").alias("target")).where("target != shard")
 
 
 def exchanges(rows: DataFrame) -> DataFrame:
