@@ -91,12 +91,18 @@ def unescape_payload(payload: ColumnOrName) -> Column:
     p = F.regexp_replace(p, '"', r"\\u0022")
     p = F.regexp_replace(p, r"\\x([0-9A-Fa-f]{2})", r"\\u00$1")
     literal = F.concat(F.lit('["'), p, F.lit('"]'))
-    return F.from_json(literal, "array<string>", {"allowUnquotedControlChars": "true"})[0]
+    return F.from_json(literal, "array<string>", {"allowUnquotedControlChars": "true", "maxStringLen": str(2**31 - 1)})[0]
 
 
 def is_json(text: ColumnOrName) -> Column:
-    """True when the text parses as one JSON value."""
-    return F.try_parse_json(_col(text)).isNotNull()
+    """True when the text is exactly one JSON value, of any length; keys may repeat.
+
+    The reader stops at the end of a value, so text after it would pass.
+    Set inside a list and inside an object, only a single value is valid.
+    """
+    text = _col(text)
+    return (F.get_json_object(F.concat(F.lit("["), text, F.lit("]")), "$").isNotNull()
+            & F.get_json_object(F.concat(F.lit('{"v":'), text, F.lit("}")), "$").isNotNull())
 
 
 def payload_error(body: ColumnOrName, payload: ColumnOrName, decoded: ColumnOrName) -> Column:

@@ -151,17 +151,20 @@ def upcoming_matchups(fixtures: DataFrame, form: DataFrame, as_of: str, next_n:
 
     where = F.concat(F.lit(" in "), F.coalesce(F.col("league"), F.lit("<null>")), F.lit(" "),
                      F.coalesce(F.col("season").cast("string"), F.lit("<null>")))
-    team = _require(F.col("t_found"), F.col("team"),
-                    F.concat(F.lit("no team form for team "), F.col("team"), where))
-    opponent = _require(F.col("o_found"), F.col("opponent"),
-                        F.concat(F.lit("no team form for opponent "), F.col("opponent"), where))
+    # Every value taken from a form row carries the check, so it holds whichever columns are read.
+    def of_team(value: Column) -> Column:
+        return _require(F.col("t_found"), value, F.concat(F.lit("no team form for team "), F.col("team"), where))
+
+    def of_opponent(value: Column) -> Column:
+        return _require(F.col("o_found"), value, F.concat(F.lit("no team form for opponent "), F.col("opponent"), where))
+
     return joined.select(
-        "league", "season", team.alias("team"), "match_id", opponent.alias("opponent"),
+        "league", "season", of_team(F.col("team")).alias("team"), "match_id", of_opponent(F.col("opponent")).alias("opponent"),
         "home_or_away", F.col("datetime").alias("when"),
-        pick("o_avg_away_def", "o_avg_home_def").alias("defence_of_team_against"),
-        pick("o_avg_away_att", "o_avg_home_att").alias("attack_of_team_against"),
-        pick("t_avg_home_def", "t_avg_away_def").alias("defending_rating"),
-        pick("t_avg_home_att", "t_avg_away_att").alias("attacking_rating"),
+        of_opponent(pick("o_avg_away_def", "o_avg_home_def")).alias("defence_of_team_against"),
+        of_opponent(pick("o_avg_away_att", "o_avg_home_att")).alias("attack_of_team_against"),
+        of_team(pick("t_avg_home_def", "t_avg_away_def")).alias("defending_rating"),
+        of_team(pick("t_avg_home_att", "t_avg_away_att")).alias("attacking_rating"),
     )
 
 

@@ -35,6 +35,8 @@ def shared_dir(spark: SparkSession) -> str:
     current = sc.getCheckpointDir()
     if current:
         return current.rstrip("/")
+    if not sc.master.startswith("local"):
+        raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
     base = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
     fallback = f"{base}/matchform-checkpoints"
     sc.setCheckpointDir(fallback)
@@ -49,7 +51,8 @@ def default_warehouse(spark: SparkSession, data_dir: str | None = None) -> str:
     root = f"{shared_dir(spark)}/{WAREHOUSE_SUBDIR}"
     if data_dir is None:
         return root
-    tag = hashlib.sha1(os.path.abspath(data_dir).encode()).hexdigest()[:12]
+    place = data_dir if ":/" in data_dir else os.path.abspath(data_dir)
+    tag = hashlib.sha1(place.encode()).hexdigest()[:12]
     return f"{root}/{os.path.basename(data_dir.rstrip('/')) or 'data'}-{tag}"
 
 
@@ -106,14 +109,22 @@ def stage_table(df: DataFrame, name: str = "stage") -> DataFrame:
     Cuts the lineage after costly work (page parsing) so that every later
     use reads the stored rows instead of recomputing them, and a lost
     executor re-reads files instead of re-parsing.  Each call writes a new
-    folder under ``<shared dir>/matchform-stage``.
+    folder under ``<shared dir>/matchform-stage``, which goes when the
+    application ends.
     """
     spark = df.sparkSession
     path = f"{shared_dir(spark)}/matchform-stage/{name}-{uuid.uuid4().hex}"
     df.write.parquet(path)
+    delete_at_exit(spark, path)
     return spark.read.schema(df.schema).parquet(path)
 
 
+def delete_at_exit(spark: SparkSession, path: str) -> None:
+    """Have Hadoop remove a folder that this application wrote when the application ends."""
+    location = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    location.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).deleteOnExit(location)
+
+
 def jdbc_ready(df: DataFrame) -> DataFrame:
     """List and struct columns as compact JSON text, for databases without array types.
 

@@ -55,7 +55,8 @@ def stream_table(spark: SparkSession, root: str, name: str, files_per_trigger: i
     """
     path = table_path(root, name)
     schema = spark.read.parquet(path).schema
-    reader = spark.readStream.schema(schema)
+    # By default, files much older than the newest are ignored; a late file must count whatever its date.
+    reader = spark.readStream.schema(schema).option("maxFileAge", "1000000d")
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
     if is_directory(spark, path):
@@ -88,7 +89,7 @@ class UpsertTable:
         The semi-join on partition columns lets dynamic partition pruning
         skip the folders of every other partition.
         """
-        return self.read(spark).join(F.broadcast(partitions.distinct()), self.partition_cols, "left_semi")
+        return self.read(spark).join(partitions.distinct(), self.partition_cols, "left_semi")
 
     def replace(self, merged: DataFrame) -> None:
         """Write ``merged`` over the partitions it holds rows for.

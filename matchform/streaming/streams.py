@@ -74,7 +74,7 @@ def apply_appearances(table: UpsertTable, buckets: int) -> Callable[[DataFrame,
         spark = batch.sparkSession
         rows = batch.select(*APPEARANCE_COLUMNS, bucket_of("player_id", "match_id", buckets=buckets).alias(BUCKET))
         rows = latest_per_key(rows, ["player_id", "match_id"], "loaded_at")
-        current = table.touched(spark, rows.select("season", BUCKET))
+        current = table.touched(spark, rows.select(BUCKET))
         merged = latest_per_key(current.unionByName(rows), ["player_id", "match_id"], "loaded_at")
         table.replace(merged)
 
@@ -245,7 +245,8 @@ def run_appearances(spark: SparkSession, data_dir: str, run: StreamRun, files_pe
                     buckets: int = DEFAULT_BUCKETS, processing_time: str | None = None) -> UpsertTable:
     source = stream_table(spark, data_dir, "appearances", files_per_trigger)
     schema = StructType([source.schema[c] for c in APPEARANCE_COLUMNS] + [StructField(BUCKET, _int())])
-    table = UpsertTable(f"{run.table_dir}/appearances", schema, ["season", BUCKET])
+    # Only by a hash of the key: a correction may move a match to another season.
+    table = UpsertTable(f"{run.table_dir}/appearances", schema, [BUCKET])
     run_stream(source, apply_appearances(table, buckets), run.checkpoint, processing_time)
     return table
 
