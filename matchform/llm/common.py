@@ -6,13 +6,12 @@ import uuid
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from matchform.sources.sinks import shared_dir
+from matchform.sources.sinks import delete_at_exit, shared_dir
 
-# White space as the text operators define it: the space and the ASCII controls tab to carriage return.
-SPACE = r"[\x20\x09-\x0D]"
+# Words end at the space and the ASCII controls tab to carriage return.
 WORD = r"[^\x20\x09-\x0D]+"
 
 
@@ -39,13 +38,6 @@ def staged(df: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
-def delete_at_exit(spark: SparkSession, path: str) -> None:
-    """Have Hadoop remove a folder that this application wrote when the application ends."""
-    jvm = spark.sparkContext._jvm
-    location = jvm.org.apache.hadoop.fs.Path(path)
-    location.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).deleteOnExit(location)
-
-
 def small_batches(batches: Iterator[pa.RecordBatch], column: str, limit: int = 8 << 20) -> Iterator[pa.RecordBatch]:
     """Cut Arrow batches so that ``column`` holds about ``limit`` bytes in each (one row at least)."""
     for batch in batches:
