@@ -47,19 +47,28 @@ def pivot_table(vectors: DataFrame, pivots: int = PIVOTS) -> DataFrame:
     return vectors.withColumn("distances", distances("vector"))
 
 
-def best_in_block(query: tuple, ids: np.ndarray, vectors: np.ndarray, norms: np.ndarray, table: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-    """The ``k`` highest scores of one query in a block, ties to smaller ids."""
+def best_in_block(query: tuple, ids: np.ndarray, vectors: np.ndarray, norms: np.ndarray, table: np.ndarray, k: int, room: float) -> tuple[np.ndarray, np.ndarray]:
+    """The ``k`` highest scores of one query in a block, ties to smaller ids.
+
+    ``table`` holds one row of distances for each pivot.  ``room`` is more
+    than the bounds can lose to rounding, so that every possible tie is kept.
+    """
     own, vector, distances = query
-    bound = (vector @ vector + norms - (np.abs(table - distances).max(axis=0)) ** 2) / 2
+    gap, apart = np.zeros_like(norms), np.empty_like(norms)
+    for pivot, distance in zip(table, distances):  # row by row, to stay in the processor's cache
+        np.abs(np.subtract(pivot, distance, out=apart), out=apart)
+        np.maximum(gap, apart, out=gap)
+    bound = (vector @ vector + norms - gap * gap) / 2
     order = np.argsort(-bound)
-    chosen, scores, at, step = np.empty(0, np.int64), np.empty(0), 0, max(4 * k, 128)
+    chosen, scores, at, step = np.empty(0, np.int64), np.empty(0, norms.dtype), 0, max(4 * k, 128)
     while at < len(order):
-        # A bound is rounded, a score isn't: half a unit of room keeps every possible tie.
-        if len(scores) == k and bound[order[at]] + 0.5 < scores[-1]:
+        least = scores[-1] if len(scores) == k else -np.inf
+        if bound[order[at]] + room < least:
             break
         part = order[at:at + step]
-        part = part[ids[part] != own]
-        chosen, scores = np.concatenate((chosen, part)), np.concatenate((scores, vectors[part] @ vector))
+        new = vectors.take(part, axis=0) @ vector
+        better = (new >= least) & (ids[part] != own)
+        chosen, scores = np.concatenate((chosen, part[better])), np.concatenate((scores, new[better]))
         best = np.lexsort((ids[chosen], -scores))[:k]
         chosen, scores, at, step = chosen[best], scores[best], at + step, 2 * step
     return ids[chosen], scores
@@ -95,11 +104,18 @@ def top_inner_products(vectors: DataFrame, is_query: Column, k: int = 20, id_col
         names = ["query_id", "vec_id", "score"]
         if asked.empty or held.empty:
             return pd.DataFrame({n: pd.Series(dtype="int64") for n in names})
-        ids, block = held["id"].to_numpy(), np.array(list(held["vector"]))
-        norms, distances = (block ** 2).sum(axis=1), np.ascontiguousarray(np.array(list(held["distances"])).T)
+        ids, block, asking = held["id"].to_numpy(), np.array(list(held["vector"])), np.array(list(asked["vector"]))
+        table, asking_table = np.array(list(held["distances"])).T, np.array(list(asked["distances"]))
+        norms = (block ** 2).sum(axis=1)
+        reach = max(norms.max(), (asking ** 2).sum(axis=1).max(), table.max() ** 2, asking_table.max() ** 2)
+        # Whole numbers below 2^24 are exact in single precision, and no partial sum of a score exceeds the largest norm.
+        number = np.float32 if reach < 2 ** 24 else np.float64
+        room = 0.5 + 8 * float(np.finfo(number).eps) * reach
+        block, asking, norms, asking_table = (x.astype(number) for x in (block, asking, norms, asking_table))
+        table = np.ascontiguousarray(table, dtype=number)
         found = []
-        for own, vector, own_distances in zip(asked["id"], asked["vector"], asked["distances"]):
-            best, scores = best_in_block((own, vector, own_distances[:, None]), ids, block, norms, distances, k)
+        for own, vector, own_distances in zip(asked["id"], asking, asking_table):
+            best, scores = best_in_block((own, vector, own_distances), ids, block, norms, table, k, room)
             found.append(np.column_stack((np.full(len(best), own), best, scores.astype(np.int64))))
         return pd.DataFrame(np.concatenate(found), columns=names)
 
