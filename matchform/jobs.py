@@ -30,6 +30,7 @@ from matchform.streaming import streams as st
 
 AS_OF = DEFAULT_AS_OF
 SEASON = DEFAULT_SEASON
+SLICE = ["league", "season"]
 
 
 def _tables(spark: SparkSession, data_dir: str) -> Tables:
@@ -42,9 +43,10 @@ def _warehouse(spark: SparkSession, data_dir: str, warehouse: str | None) -> str
 
 # --- team form -----------------------------------------------------------
 
-def team_form(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
-    """Rebuild ``team_form`` (last six matches, weight 1.0) and return it."""
-    form = tf.team_form(_tables(spark, data_dir).team_matches())
+def team_form(spark: SparkSession, data_dir: str, warehouse: str | None = None, last_n: int | None = 6,
+              venue_weight: float = 1.0) -> DataFrame:
+    """Rebuild ``team_form`` from each team's ``last_n`` matches and return it."""
+    form = tf.team_form(_tables(spark, data_dir).team_matches(), last_n, venue_weight)
     return overwrite_table(form, _warehouse(spark, data_dir, warehouse), "team_form")
 
 
@@ -80,12 +82,12 @@ def _outlook(t: Tables, next_n: int = 6) -> DataFrame:
     return fx.fixture_outlook(t.fixtures(), tf.team_form(t.team_matches()), next_n)
 
 
-def fixture_outlook(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
+def fixture_outlook(spark: SparkSession, data_dir: str, warehouse: str | None = None, next_n: int = 6) -> DataFrame:
     """Rebuild ``team_form`` and then ``team_future_opponents_ratings`` from it."""
     t = _tables(spark, data_dir)
     wh = _warehouse(spark, data_dir, warehouse)
     form = overwrite_table(tf.team_form(t.team_matches()), wh, "team_form")
-    outlook = fx.fixture_outlook(t.fixtures(), form)
+    outlook = fx.fixture_outlook(t.fixtures(), form, next_n)
     return overwrite_table(outlook, wh, "team_future_opponents_ratings")
 
 
@@ -131,15 +133,22 @@ def _form(t: Tables, season: int = SEASON, as_of: str = AS_OF) -> DataFrame:
     return pl.player_form(_recent(t, season), as_of)
 
 
-def player_recent_matches(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
-    """Rebuild ``player_recent_matches`` for the current season and return it."""
-    recent = _recent(_tables(spark, data_dir))
-    return overwrite_table(recent, _warehouse(spark, data_dir, warehouse), "player_recent_matches")
+def _replace_recent(rows: DataFrame, warehouse: str, season: int) -> DataFrame:
+    """Replace ``player_recent_matches`` whole, in the league and season slices that a crawl writes."""
+    return overwrite_table(rows.withColumn("season", F.lit(season)), warehouse, "player_recent_matches", SLICE).drop("season")
+
 
+def player_recent_matches(spark: SparkSession, data_dir: str, warehouse: str | None = None, season: int = SEASON,
+                          last_n: int = 6) -> DataFrame:
+    """Rebuild ``player_recent_matches`` for a season and return it."""
+    recent = _recent(_tables(spark, data_dir), season, last_n)
+    return _replace_recent(recent, _warehouse(spark, data_dir, warehouse), season)
 
-def player_form(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
-    """Rebuild ``player_form`` from the recent matches and return it."""
-    form = _form(_tables(spark, data_dir))
+
+def player_form(spark: SparkSession, data_dir: str, warehouse: str | None = None, season: int = SEASON,
+                as_of: str = AS_OF) -> DataFrame:
+    """Rebuild ``player_form`` from a season's recent matches and return it."""
+    form = _form(_tables(spark, data_dir), season, as_of)
     return overwrite_table(form, _warehouse(spark, data_dir, warehouse), "player_form")
 
 
@@ -151,16 +160,16 @@ def fixture_picks(spark: SparkSession, data_dir: str, teams: int = 6, nulls: str
     return pl.fixture_picks(ranked, _form(t, season, as_of), season, teams)
 
 
-def players_in_form(spark: SparkSession, data_dir: str) -> DataFrame:
-    return pl.players_in_form(_form(_tables(spark, data_dir)))
+def players_in_form(spark: SparkSession, data_dir: str, season: int = SEASON, as_of: str = AS_OF, k: int = 20) -> DataFrame:
+    return pl.players_in_form(_form(_tables(spark, data_dir), season, as_of), k)
 
 
-def player_rank_within_team(spark: SparkSession, data_dir: str) -> DataFrame:
-    return pl.player_rank_within_team(_form(_tables(spark, data_dir)))
+def player_rank_within_team(spark: SparkSession, data_dir: str, season: int = SEASON, as_of: str = AS_OF) -> DataFrame:
+    return pl.player_rank_within_team(_form(_tables(spark, data_dir), season, as_of))
 
 
-def idle_players(spark: SparkSession, data_dir: str) -> DataFrame:
-    return pl.idle_players(_form(_tables(spark, data_dir)))
+def idle_players(spark: SparkSession, data_dir: str, season: int = SEASON, as_of: str = AS_OF, idle_days: int = 15) -> DataFrame:
+    return pl.idle_players(_form(_tables(spark, data_dir), season, as_of), idle_days)
 
 
 def former_club_appearances(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -173,12 +182,12 @@ def player_recent_form_all(spark: SparkSession, data_dir: str, as_of: str = AS_O
 
 # --- season lines --------------------------------------------------------
 
-def season_rates(spark: SparkSession, data_dir: str) -> DataFrame:
-    return se.season_rates(_tables(spark, data_dir).player_seasons())
+def season_rates(spark: SparkSession, data_dir: str, games_above: int = 3, k: int = 30) -> DataFrame:
+    return se.season_rates(_tables(spark, data_dir).player_seasons(), games_above, k)
 
 
-def top_attackers(spark: SparkSession, data_dir: str) -> DataFrame:
-    return se.top_attackers(_tables(spark, data_dir).player_seasons())
+def top_attackers(spark: SparkSession, data_dir: str, xg_weight: float = 1.2, k: int = 25) -> DataFrame:
+    return se.top_attackers(_tables(spark, data_dir).player_seasons(), xg_weight, k)
 
 
 def player_transfers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -299,7 +308,7 @@ def ingest_player_recent_matches(spark: SparkSession, data_dir: str, warehouse:
     out = ig.ingest_player_recent_matches(_tables(spark, data_dir).page_archive(), season, last_n,
                                           stage=_stage(spark))
     _quarantine(spark, data_dir, warehouse, "ingest_player_recent_matches", out.quarantine)
-    return overwrite_table(out.rows, _warehouse(spark, data_dir, warehouse), "player_recent_matches")
+    return _replace_recent(out.rows, _warehouse(spark, data_dir, warehouse), season)
 
 
 def roster_records(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -309,8 +318,7 @@ def roster_records(spark: SparkSession, data_dir: str) -> DataFrame:
 def roster_shortlist(spark: SparkSession, data_dir: str, warehouse: str | None = None,
                      season: int = SEASON, total_above: float = 4) -> DataFrame:
     archive = _tables(spark, data_dir).page_archive()
-    _quarantine(spark, data_dir, warehouse, "roster_shortlist",
-                ig.ingest_team_rosters(archive).quarantine)
+    _quarantine(spark, data_dir, warehouse, "roster_shortlist", ig.roster_quarantine(archive))
     return ig.roster_shortlist(archive, season, total_above)
 
 
@@ -328,12 +336,17 @@ def squad_picks(spark: SparkSession, data_dir: str, season: int = SEASON, as_of:
     return cr.squad_picks(short, venue_outlook(spark, data_dir, as_of), season, pick=pick)
 
 
+def _store_raw(rows: DataFrame, warehouse: str, name: str) -> DataFrame:
+    """Replace a merged raw table under the name that jobs read, so the warehouse can be their ``data_dir``."""
+    return overwrite_table(rows, warehouse, f"{name}.parquet")
+
+
 def merge_crawl_team_history(spark: SparkSession, data_dir: str, warehouse: str | None = None,
                              as_of: str = AS_OF) -> DataFrame:
     t = _tables(spark, data_dir)
     out = cr.merge_crawl_team_history(t.team_matches(), t.page_archive(), as_of, _stage(spark))
     _quarantine(spark, data_dir, warehouse, "merge_crawl_team_history", out.quarantine)
-    return overwrite_table(out.rows, _warehouse(spark, data_dir, warehouse), "team_matches")
+    return _store_raw(out.rows, _warehouse(spark, data_dir, warehouse), "team_matches")
 
 
 def merge_crawl_fixtures(spark: SparkSession, data_dir: str, warehouse: str | None = None,
@@ -341,7 +354,7 @@ def merge_crawl_fixtures(spark: SparkSession, data_dir: str, warehouse: str | No
     t = _tables(spark, data_dir)
     out = cr.merge_crawl_fixtures(t.fixtures(), t.page_archive(), as_of, _stage(spark))
     _quarantine(spark, data_dir, warehouse, "merge_crawl_fixtures", out.quarantine)
-    return overwrite_table(out.rows, _warehouse(spark, data_dir, warehouse), "fixtures")
+    return _store_raw(out.rows, _warehouse(spark, data_dir, warehouse), "fixtures")
 
 
 def merge_crawl_player_seasons(spark: SparkSession, data_dir: str, warehouse: str | None = None,
@@ -349,14 +362,14 @@ def merge_crawl_player_seasons(spark: SparkSession, data_dir: str, warehouse: st
     t = _tables(spark, data_dir)
     out = cr.merge_crawl_player_seasons(t.player_seasons(), t.page_archive(), as_of, _stage(spark))
     _quarantine(spark, data_dir, warehouse, "merge_crawl_player_seasons", out.quarantine)
-    return overwrite_table(out.rows, _warehouse(spark, data_dir, warehouse), "player_seasons")
+    return _store_raw(out.rows, _warehouse(spark, data_dir, warehouse), "player_seasons")
 
 
 def merge_crawl_appearances(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
     t = _tables(spark, data_dir)
     out = cr.merge_crawl_appearances(t.appearances(), t.fixtures(), t.page_archive(), _stage(spark))
     _quarantine(spark, data_dir, warehouse, "merge_crawl_appearances", out.quarantine)
-    return overwrite_table(out.rows, _warehouse(spark, data_dir, warehouse), "appearances")
+    return _store_raw(out.rows, _warehouse(spark, data_dir, warehouse), "appearances")
 
 
 def newly_played_fixtures(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -371,9 +384,6 @@ def shortlist_changes(spark: SparkSession, data_dir: str, season: int = SEASON)
 
 # --- whole crawl ------------------------------------------------------------
 
-SLICE = ["league", "season"]
-
-
 def _produced(df: DataFrame, slices: DataFrame) -> DataFrame:
     return df.join(slices, SLICE, "left_semi")
 
@@ -494,6 +504,6 @@ def schedule_adjusted_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     return ra.schedule_adjusted_ratings(_tables(spark, data_dir).fixtures())
 
 
-def next_match_xtotal_model(spark: SparkSession, data_dir: str, holdout: float = 0.2) -> DataFrame:
-    """Fit the next-match xG + xA model on earlier matches and score every player's next match."""
-    return mo.next_match_xtotal_model(_tables(spark, data_dir).appearances(), holdout)
+def next_match_xtotal_model(spark: SparkSession, data_dir: str, holdout: float = 0.2, season: int = SEASON) -> DataFrame:
+    """Fit the next-match xG + xA model on earlier matches and score the players active since ``season``."""
+    return mo.next_match_xtotal_model(_tables(spark, data_dir).appearances(), holdout, season, _stage(spark))

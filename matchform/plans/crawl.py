@@ -17,7 +17,7 @@ from matchform.plans.fixtures import FIXTURE_COLUMNS, fixtures_latest
 from matchform.plans.ingest import (
     PageTable, Stage, _identity, crawl_fixtures, exploded, failed_fetches, ingest_player_seasons,
     ingest_team_history, match_log_rows, page_quarantine_rows, recent_from_pages, roster_shortlist,
-    stage_match_logs, stage_player_lines,
+    stage_crawl_fixtures, stage_match_logs, stage_player_lines,
 )
 from matchform.plans.players import (
     APPEARANCE_COLUMNS, appearances_latest, player_form, season_lines, shortlist_rule,
@@ -35,9 +35,10 @@ PLAYER_SEASON_COLUMNS = [
 ]
 
 
-def _replace_entities(old: DataFrame, new: DataFrame, keys: list[str], columns: list[str]) -> DataFrame:
-    """``new`` rows for every entity it holds; ``old`` rows for every other entity."""
-    covered = new.select(*keys).distinct()
+def _replace_entities(old: DataFrame, new: DataFrame, keys: list[str], columns: list[str],
+                      covered: DataFrame | None = None) -> DataFrame:
+    """``new`` rows for every covered entity (by default those it holds); ``old`` rows for every other."""
+    covered = new.select(*keys).distinct() if covered is None else covered
     kept = old.join(covered, keys, "left_anti")
     return kept.select(*columns).unionByName(new.select(*columns))
 
@@ -58,11 +59,17 @@ def _team_leagues(fixtures: DataFrame) -> DataFrame:
 
 def merge_crawl_fixtures(fixtures: DataFrame, archive: DataFrame, as_of: str,
                          stage: Stage = _identity) -> PageTable:
-    """Each team-season with a valid team page gets the page's fixtures; others keep the latest rows."""
-    crawl = crawl_fixtures(archive, stage)
+    """Each team-season with a valid team page gets the page's fixtures; others keep the latest rows.
+
+    A valid page with an empty list leaves its team-season without fixtures.
+    """
+    staged = stage(stage_crawl_fixtures(archive))
+    crawl = crawl_fixtures(archive, staged=staged)
+    covered = (staged.groupBy("season", "team").agg(F.max(F.col("error").isNull()).alias("_ok"))
+               .where(F.col("_ok")).select("season", "team"))
     new = (crawl.rows.join(_team_leagues(fixtures), ["season", "team"], "left")
            .withColumn("updated_at", as_of_timestamp(as_of)))
-    merged = _replace_entities(fixtures_latest(fixtures), new, ["season", "team"], FIXTURE_COLUMNS)
+    merged = _replace_entities(fixtures_latest(fixtures), new, ["season", "team"], FIXTURE_COLUMNS, covered)
     return PageTable(merged, crawl.quarantine)
 
 

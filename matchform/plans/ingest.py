@@ -264,13 +264,19 @@ def ingest_team_fixtures(archive: DataFrame, season: int | None, as_of: str, bas
     return PageTable(rows, quarantine)
 
 
-def crawl_fixtures(archive: DataFrame, stage: Stage = _identity) -> PageTable:
+def stage_crawl_fixtures(archive: DataFrame) -> DataFrame:
+    """Fixture lists of every latest team page, staged per page."""
+    pages = latest_pages(archive, "team").withColumnRenamed("key", "team")
+    return stage_team_fixtures(pages, ["url", "fetched_at", "kind", "season", "team"])
+
+
+def crawl_fixtures(archive: DataFrame, stage: Stage = _identity, staged: DataFrame | None = None) -> PageTable:
     """Fixture rows of every valid team page, keyed by season and team from its URL.
 
-    ``updated_at`` is the fetch time of the page used.
+    ``updated_at`` is the fetch time of the page used.  ``staged`` gives
+    pages that are parsed already.
     """
-    pages = latest_pages(archive, "team").withColumnRenamed("key", "team")
-    staged = stage(stage_team_fixtures(pages, ["url", "fetched_at", "kind", "season", "team"]))
+    staged = stage(stage_crawl_fixtures(archive)) if staged is None else staged
     rows = exploded(staged, ["season", "team", "fetched_at"], position="match_seq")
     rows = rows.select("season", "team", "match_seq", *[f.name for f in FIXTURE_FIELDS],
                        F.col("fetched_at").alias("updated_at"))
@@ -396,6 +402,17 @@ def roster_records(archive: DataFrame) -> DataFrame:
     return per_field.select("season", "team", "record_pos", "field", F.col("_r")[F.col("field")].alias("value"))
 
 
+def roster_quarantine(archive: DataFrame) -> DataFrame:
+    """Team pages whose roster can't be read as records, which the dynamic reading skips too.
+
+    A record may lack any field: only the keys of a page's first record count.
+    """
+    pages = latest_pages(archive, "team")
+    payloads = page_payload(pages, TEAM_ROSTER_SCRIPT, ["url", "fetched_at", "kind"])
+    checked = payloads.withColumn("error", F.coalesce("error", records_error(parse_records(F.col("payload")), [])))
+    return page_quarantine_rows(checked).unionByName(failed_fetches(archive, "team"))
+
+
 def roster_shortlist(archive: DataFrame, season: int, total_above: float = 4) -> DataFrame:
     """Roster players whose season xG + xA exceeds ``total_above`` (strict)."""
     staged = stage_rosters_dynamic(archive, season)

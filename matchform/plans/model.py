@@ -19,6 +19,7 @@ predicts the next one; players are listed by prediction, best first, for selecti
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from typing import NamedTuple
 
 from pyspark.ml.feature import VectorAssembler
@@ -80,9 +81,13 @@ def _rmse(df: DataFrame, prediction: str) -> tuple[float | None, int]:
     return row["rmse"], row["n"]
 
 
-def fit_xtotal_model(appearances: DataFrame, holdout: float = 0.2, reg: float = 0.0) -> XTotalModel:
-    """Fit on the earlier matches and measure the error on the held-out later ones."""
-    rows = training_rows(xtotal_history(appearances))
+def fit_xtotal_model(appearances: DataFrame, holdout: float = 0.2, reg: float = 0.0,
+                     stage: Callable[[DataFrame], DataFrame] = lambda df: df) -> XTotalModel:
+    """Fit on the earlier matches and measure the error on the held-out later ones.
+
+    ``stage`` stores the training rows, which are read several times.
+    """
+    rows = stage(training_rows(xtotal_history(appearances)))
     # The date cut is one quantile of the distinct match dates.
     dates = rows.select(F.col("date").cast("timestamp").cast("double").alias("d")).distinct()
     quantile = dates.approxQuantile("d", [1.0 - holdout], 0.0)
@@ -101,13 +106,16 @@ def fit_xtotal_model(appearances: DataFrame, holdout: float = 0.2, reg: float =
     return XTotalModel(model, model_rmse, base_rmse, n, first_held)
 
 
-def score_players(appearances: DataFrame, fitted: XTotalModel) -> DataFrame:
+def score_players(appearances: DataFrame, fitted: XTotalModel, season: int | None = None) -> DataFrame:
     """Predicted next xTotal for every player with six scored matches, best first.
 
+    With ``season``, only players whose latest match is of that season or a later one.
     The order is a distributed sort (range-partitioned), not a global
     window, so no single task receives every player.
     """
     feats = latest_features(xtotal_history(appearances))
+    if season is not None:
+        feats = feats.where(F.col("season") >= season)
     if fitted.model is None:
         scored = feats.withColumn("prediction", F.lit(None).cast("double"))
     else:
@@ -122,6 +130,7 @@ def score_players(appearances: DataFrame, fitted: XTotalModel) -> DataFrame:
     ).select(*SCORE_COLUMNS).orderBy(F.col("predicted_xtotal").desc(), F.col("player_id"))
 
 
-def next_match_xtotal_model(appearances: DataFrame, holdout: float = 0.2) -> DataFrame:
-    """Fit on earlier matches, check on later ones, and score every player's next match."""
-    return score_players(appearances, fit_xtotal_model(appearances, holdout))
+def next_match_xtotal_model(appearances: DataFrame, holdout: float = 0.2, season: int | None = None,
+                            stage: Callable[[DataFrame], DataFrame] = lambda df: df) -> DataFrame:
+    """Fit on earlier matches, check on later ones, and score the next match of the season's players."""
+    return score_players(appearances, fit_xtotal_model(appearances, holdout, stage=stage), season)

@@ -91,11 +91,12 @@ def player_recent_matches(player_seasons: DataFrame, appearances: DataFrame, sea
                           last_n: int = 6) -> DataFrame:
     """Each shortlisted line's ``last_n`` newest log entries with the derived opponent.
 
-    The log is cut to ``last_n`` per player before it meets the shortlist,
-    so the join moves at most ``last_n`` rows per player.
+    Only appearances of shortlisted players are cleaned, and their log is cut
+    to ``last_n`` per player before it is joined to the lines.
     """
     players = shortlist(player_seasons, season)
-    log = newest_entries(appearances_latest(appearances), last_n).drop("league")
+    wanted = appearances.join(players.select("player_id"), "player_id", "left_semi")
+    log = newest_entries(appearances_latest(wanted), last_n).drop("league")
     rows = players.join(log, "player_id", "inner")
     return tag_recent(rows, last_n).select(*RECENT_COLUMNS)
 

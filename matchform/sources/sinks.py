@@ -1,7 +1,8 @@
 """Writing result tables.
 
 Tables live under a warehouse folder, one Parquet table per name.  Whole
-tables are replaced with an atomic job commit; slice writes use dynamic
+tables are replaced by a Spark overwrite, which removes the old files
+first, so a job stopped in between has to run again; slice writes use dynamic
 partition overwrite, so a rerun (or a rerun after a failed job) replaces
 exactly the partitions it produces and leaves every other slice alone.
 
@@ -60,14 +61,21 @@ def table_location(warehouse: str, name: str) -> str:
     return f"{warehouse.rstrip('/')}/{name}"
 
 
-def overwrite_table(df: DataFrame, warehouse: str, name: str) -> DataFrame:
+def overwrite_table(df: DataFrame, warehouse: str, name: str, slice_cols: list[str] | None = None) -> DataFrame:
     """Replace table ``name`` whole and return it read back from storage.
 
+    ``slice_cols`` stores it in the layout of :func:`overwrite_slices`, for a
+    table that is also written slice by slice.
+
     Reading back cuts the lineage: later steps see the stored table, not a
     recomputation of the plan.
     """
     path = table_location(warehouse, name)
-    df.write.mode("overwrite").parquet(path)
+    writer = df.write.mode("overwrite").option("partitionOverwriteMode", "static")
+    if slice_cols:
+        writer.partitionBy(*slice_cols).parquet(path)
+        return read_slices(df.sparkSession, warehouse, name, df.schema)
+    writer.parquet(path)
     return df.sparkSession.read.parquet(path)
 
 

@@ -4,8 +4,9 @@ A stream job reads a raw table as a file stream and hands each
 micro-batch to ``foreachBatch``.  The batch is merged into a Parquet table
 partitioned by a few columns: only the partitions the batch touches are
 read, merged with the batch by a rule that is idempotent and independent
-of arrival order (greatest version wins, copies collapse), staged in the
-shared folder and written back with a dynamic partition overwrite.
+of arrival order (greatest version wins, copies collapse), stored
+beside the table and written back with a dynamic partition overwrite,
+which the next run finishes if this one stops halfway.
 
 Replaying a micro-batch after a failure therefore gives the same table,
 and the stream's checkpoint (offsets of the files already read) makes a
@@ -22,10 +23,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 from pyspark.errors import AnalysisException
 
-from matchform.sources.sinks import shared_dir
 from matchform.sources.tables import table_path
 
 BatchFn = Callable[[DataFrame, int], None]
+PENDING = "-pending"  # beside a table: merged partitions on their way into it
 
 
 def _hadoop_path(spark: SparkSession, path: str):
@@ -40,7 +41,7 @@ def is_directory(spark: SparkSession, path: str) -> bool:
 
 
 def remove_own_folder(spark: SparkSession, path: str) -> None:
-    """Delete a staging folder this process created itself."""
+    """Delete a staging folder or file this process created itself."""
     p, fs = _hadoop_path(spark, path)
     fs.delete(p, True)
 
@@ -94,17 +95,36 @@ class UpsertTable:
         """Write ``merged`` over the partitions it holds rows for.
 
         ``merged`` was computed from the stored table, so it is first
-        written to a staging folder of this batch and copied from there.
+        written whole to a folder beside it and copied from there.  That
+        folder goes only after the copy: should the job stop while
+        partitions are being replaced, :meth:`recover` copies them again.
         """
         spark = merged.sparkSession
-        stage = f"{shared_dir(spark)}/matchform-stage/upsert-{uuid.uuid4().hex}"
-        merged.select(*self.schema.fieldNames()).write.parquet(stage)
-        try:
-            (spark.read.schema(self.schema).parquet(stage).write.mode("overwrite")
-             .option("partitionOverwriteMode", "dynamic").partitionBy(*self.partition_cols)
-             .parquet(self.path))
-        finally:
-            remove_own_folder(spark, stage)
+        pending = f"{self.path}{PENDING}/{uuid.uuid4().hex}"
+        merged.select(*self.schema.fieldNames()).write.parquet(pending)
+        self._copy(spark, pending)
+        # Without its success file a folder is never copied again, even if it is removed only in part.
+        remove_own_folder(spark, f"{pending}/_SUCCESS")
+        remove_own_folder(spark, pending)
+
+    def _copy(self, spark: SparkSession, pending: str) -> None:
+        (spark.read.schema(self.schema).parquet(pending).write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic").partitionBy(*self.partition_cols)
+         .parquet(self.path))
+
+    def recover(self, spark: SparkSession) -> None:
+        """Finish a replacement that an earlier run wrote whole but may not have copied whole.
+
+        Call it before a stream starts.  The earlier run's folder is marked
+        as copied and left in place.
+        """
+        root, fs = _hadoop_path(spark, f"{self.path}{PENDING}")
+        for status in fs.listStatus(root) if fs.exists(root) else []:
+            folder = status.getPath().toString()
+            done, _ = _hadoop_path(spark, f"{folder}/_COPIED")
+            if fs.exists(_hadoop_path(spark, f"{folder}/_SUCCESS")[0]) and not fs.exists(done):
+                self._copy(spark, folder)
+                fs.create(done).close()
 
 
 def run_stream(source: DataFrame, apply_batch: BatchFn, checkpoint: str, processing_time: str | None = None):

@@ -247,6 +247,7 @@ def run_appearances(spark: SparkSession, data_dir: str, run: StreamRun, files_pe
     schema = StructType([source.schema[c] for c in APPEARANCE_COLUMNS] + [StructField(BUCKET, _int())])
     # Only by a hash of the key: a correction may move a match to another season.
     table = UpsertTable(f"{run.table_dir}/appearances", schema, [BUCKET])
+    table.recover(spark)
     run_stream(source, apply_appearances(table, buckets), run.checkpoint, processing_time)
     return table
 
@@ -257,6 +258,7 @@ def run_pages(spark: SparkSession, data_dir: str, run: StreamRun, spec: PageStre
     sample = _page_rows_schema(spark, spec, source.schema)
     table = UpsertTable(f"{run.table_dir}/{spec.kind}", page_table_schema(spark, spec, sample),
                         spec.partition_cols)
+    table.recover(spark)
     run_stream(source, apply_pages(table, spec), run.checkpoint, processing_time)
     return table
 
@@ -271,6 +273,8 @@ def run_team_form(spark: SparkSession, data_dir: str, run: StreamRun, last_n: in
     empty = spark.createDataFrame([], StructType([source.schema[c] for c in RECENT_MATCH_COLUMNS]))
     form_schema = StructType(list(tf.team_form(empty, last_n, venue_weight).schema.fields) + bucket)
     form = UpsertTable(f"{run.table_dir}/team_form", form_schema, ["season", BUCKET])
+    recent.recover(spark)
+    form.recover(spark)
     run_stream(source, apply_team_form(recent, form, last_n, venue_weight, buckets), run.checkpoint,
                processing_time)
     return form
