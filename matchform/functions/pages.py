@@ -105,6 +105,16 @@ def is_json(text: ColumnOrName) -> Column:
             & F.get_json_object(F.concat(F.lit('{"v":'), text, F.lit("}")), "$").isNotNull())
 
 
+def quote_numbers(text: ColumnOrName) -> Column:
+    """Valid JSON with every bare number set in quotes, so that parsing keeps it as written.
+
+    Each match starts where the last one ended and skips whole strings, so
+    digits inside them stay as they are.
+    """
+    string = r'"[^"\\]*+(?:\\.[^"\\]*+)*+"'
+    return F.regexp_replace(_col(text), rf'(?s)\G((?:{string}|[^"\d-])*+)(-?\d[\d.eE+-]*+)', '$1"$2"')
+
+
 def payload_error(body: ColumnOrName, payload: ColumnOrName, decoded: ColumnOrName) -> Column:
     """First reason, in check order, that a script gives no usable JSON; null if none."""
     return (F.when(_col(body).isNull(), F.lit(NO_SCRIPT))

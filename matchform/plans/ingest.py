@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from matchform.functions.columns import as_of_timestamp, opponent_by_name
 from matchform.functions.pages import (
     FETCH_FAILED, LEAGUE_PLAYERS_SCRIPT, LEAGUE_TEAMS_SCRIPT, MISSING_FIELD, BAD_SHAPE, BAD_VALUE,
-    PLAYER_MATCHES_SCRIPT, TEAM_FIXTURES_SCRIPT, TEAM_ROSTER_SCRIPT, decode_bodies, script_bodies,
+    PLAYER_MATCHES_SCRIPT, TEAM_FIXTURES_SCRIPT, TEAM_ROSTER_SCRIPT, decode_bodies, quote_numbers, script_bodies,
 )
 from matchform.functions.records import (
     Field, fields_present, parse_records, records_error, typed_records, values_typed,
@@ -387,7 +387,7 @@ def stage_rosters_dynamic(archive: DataFrame, season: int | None = None) -> Data
         pages = pages.where(F.col("season") == season)
     keep = ["url", "fetched_at", "kind", "season", "team"]
     payloads = page_payload(pages, TEAM_ROSTER_SCRIPT, keep)
-    recs = payloads.select(*keep, F.from_json(F.col("payload"), "array<map<string,variant>>").alias("_recs"))
+    recs = payloads.select(*keep, F.from_json(quote_numbers("payload"), "array<map<string,variant>>").alias("_recs"))
     texts = F.transform("_recs", lambda r: F.transform_values(r, lambda k, v: v.cast("string")))
     return recs.select(*keep, texts.alias("records")).select(
         *keep, "records", F.coalesce(F.map_keys(_first(F.col("records"))), F.array().cast("array<string>"))

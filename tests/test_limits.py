@@ -8,7 +8,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from matchform.functions.pages import is_json, unescape_payload
+from matchform.functions.pages import is_json, quote_numbers, unescape_payload
 from matchform.sources.sinks import default_warehouse
 from matchform.streaming.sink import run_stream, stream_table
 
@@ -29,6 +29,20 @@ def test_a_payload_of_25_million_characters_is_decoded(spark):
     assert tuple(row) == (3_200_000 * 8 + 3, True)
 
 
+@pytest.mark.parametrize("text, quoted", [
+    ('{"a": 2.50, "b":[10.0,-1e3]}', '{"a": "2.50", "b":["10.0","-1e3"]}'),
+    (r'[{"a 1":"x \" 2, 3","b":null},7]', r'[{"a 1":"x \" 2, 3","b":null},"7"]'),
+    ('[true,"é\n5",""]', '[true,"é\n5",""]'), ("", ""),
+])
+def test_numbers_outside_strings_are_quoted(spark, text, quoted):
+    assert spark.createDataFrame([(text,)], "t string").select(quote_numbers("t")).first()[0] == quoted
+
+
+def test_numbers_after_a_very_long_string_are_quoted(spark):
+    text = F.concat(F.lit('["'), F.repeat(F.lit(r'1 \" '), 1_000_000), F.lit('",2.50]'))
+    assert spark.range(1).select(F.right(quote_numbers(text), F.lit(8))).first()[0] == ',"2.50"]'
+
+
 def test_a_late_file_with_an_old_date_is_streamed(spark, tmp_path):
     table, seen = tmp_path / "appearances.parquet", tmp_path / "seen"
     spark.range(3).coalesce(1).write.parquet(str(table))
