@@ -96,7 +96,10 @@ def near_links(values: DataFrame, distance: int) -> DataFrame:
     shared by many is dealt out in pairs of blocks, so that no task holds
     more than two blocks of it, and returns fewer links than it has members.
     """
-    entries = values.select("fingerprint", F.inline(signatures(F.col("fingerprint"), distance)))
+    # Fingerprints fill few files, but each becomes dozens of entries: deal them to as many tasks as a shuffle has.
+    tasks = int(values.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    dealt_values = values.select("fingerprint").repartition(tasks, "fingerprint")
+    entries = dealt_values.select("fingerprint", F.inline(signatures(F.col("fingerprint"), distance)))
     # With a bit left out, only entries seen with both of its values can add a pair.
     shared = (entries.groupBy("slot", "rest").agg(F.count(F.lit(1)).alias("n"), F.min("bit").alias("low"), F.max("bit").alias("high"))
               .where("n > 1 and (low is null or low < high)").select("slot", "rest", F.ceil(F.col("n") / BLOCK).cast("int").alias("blocks")))
