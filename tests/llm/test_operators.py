@@ -281,3 +281,14 @@ def test_quality_model_is_a_distribution_and_finds_junk(spark, no_docs):
     few = ngram_quality.log_perplexity(df, model, ["doc_id"], shard_grams=20).collect()
     one = ngram_quality.log_perplexity(df, model, ["doc_id"]).collect()
     assert [r[1] and round(r[1], 9) for r in sorted(few)] == [r[1] and round(r[1], 9) for r in sorted(one)]
+
+
+def test_repeated_words_are_not_good_text(spark):
+    pick = random.Random(9)
+    words = ["".join(pick.choice(["ka", "lo", "mi", "tu"]) for _ in range(pick.randint(1, 4))) for _ in range(150)]
+    rows = [(i, " ".join(pick.choice(words) for _ in range(pick.randint(40, 90))), "en") for i in range(200)]
+    rows += [(1000 + i, " ".join([words[i]] * 60), "en") for i in range(10)]  # made-up junk of one repeated word
+    df = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    trusted = df.where("doc_id < 150").select("doc_id")
+    accepted = {r.doc_id: r.accepted for r in ngram_quality.quality_scores(df, trusted).collect()}
+    assert not any(accepted[1000 + i] for i in range(10)) and sum(accepted[i] for i in range(200)) >= 195
