@@ -36,7 +36,7 @@ PATTERNS = (
     # A run of 20 or more is the same match as the longest run, then measured.
     Pattern("access", r"AKIA[A-Z0-9]{16,}", "id"),
     Pattern("hex", r"[0-9a-f]{24,}", "secret"),
-    Pattern("key", r"(?<![A-Za-z0-9+/=])(?=[A-Za-z0-9+/]{0,39}[0-9])(?=[A-Za-z0-9+/]{0,39}[A-Z])[A-Za-z0-9+/]{40}(?![A-Za-z0-9+/=])",
+    Pattern("key", r"(?<![A-Za-z0-9+/])(?=[A-Za-z0-9+/]{0,39}[0-9])(?=[A-Za-z0-9+/]{0,39}[A-Z])[A-Za-z0-9+/]{40}(?![A-Za-z0-9+/=])",
             "secret", needs=("id",)),
     Pattern("login", r"(?i:\b(?:user|username|login|client_?id))\x20*[:=]\x20*[A-Za-z0-9_.@-]{3,}", "id", needs=("secret",)),
     Pattern("endpoint", r"""\b(?:https?|ftp|jdbc:[a-z]+|postgres|mysql|mongodb|redis)://[^\x00-\x20"'<>]+""", "endpoint",

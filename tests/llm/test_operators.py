@@ -96,6 +96,7 @@ LEAKS = [
     f"id {KEY} and {BARE} at https://db.example.net/x", f"only {BARE} here", f"{KEY}{' ' * 600}{BARE}", "see https://example.net/page",
     "login: anna password = hunter22x https://db.example.net", 'API_KEY: "abcdef12" tokEN=abc secret:x', "token=token: abcdefgh",
     "😀 " + "0a" * 12 + " é " + "ab1" * 7, None, "", KEY + " " + "password=secret99" * 300,
+    f"AWS_ACCESS_KEY_ID={KEY}\nAWS_SECRET_ACCESS_KEY={BARE}\n", f"AWS_SECRET_ACCESS_KEY={BARE}",
 ]
 
 
@@ -113,6 +114,7 @@ def test_secrets_and_linked_parts(spark):
     assert kinds(0) == ["access", "key", "endpoint"]
     assert kinds(1) == [] and kinds(2) == ["access"] and kinds(3) == []
     assert kinds(4) == ["login", "assign", "endpoint"]
+    assert kinds(11) == ["access", "key"] and kinds(12) == []
 
 
 # Mixing.
