@@ -294,3 +294,12 @@ def test_repeated_words_are_not_good_text(spark):
     trusted = df.where("doc_id < 150").select("doc_id")
     accepted = {r.doc_id: r.accepted for r in ngram_quality.quality_scores(df, trusted).collect()}
     assert not any(accepted[1000 + i] for i in range(10)) and sum(accepted[i] for i in range(200)) >= 195
+
+
+def test_few_texts_and_outliers_hardly_move_a_language_limit(spark):
+    rows = [("en", 1 + i / 1000) for i in range(400)] + [("fr", 1.1)] + [("de", 1 + i / 50) for i in range(20)]
+    limits = lambda more: ngram_quality.language_limits(spark.createDataFrame(rows + more, "lang string, score double"), {"score": "limit"}, 3.0)
+    by_lang, overall = limits([])
+    plain, odd = dict(map(tuple, by_lang.collect())), dict(map(tuple, limits([("de", 9.0)])[0].collect()))
+    assert abs(plain["fr"] - overall["limit"]) < 0.02
+    assert abs(odd["de"] - plain["de"]) < 0.05
