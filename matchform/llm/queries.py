@@ -2,15 +2,18 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from matchform.llm.alignment import align_tokenizers, link_support
 from matchform.llm.byte_pairs import token_bytes, token_ids
+from matchform.llm.centroids import cluster_vectors, whole_components
 from matchform.llm.common import staged, text_or_empty, word_count
 from matchform.llm.exact_dedup import mark_duplicates
 from matchform.llm.mixing import mix_documents
 from matchform.llm.nearest import scaled, top_inner_products
 from matchform.llm.ngram_quality import quality_scores
+from matchform.llm.packing import cut_pieces, document_ids, pack_pieces
 from matchform.llm.repeated_text import remove_repeats
 from matchform.llm.secret_scan import scan_secrets, spans_text
 from matchform.llm.sharding import balanced_shards, text_link
@@ -95,3 +98,33 @@ def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
     cut = remove_repeats(read_table(spark, data_dir, "documents"))
     return cut.select("doc_id", "n_bytes", (F.col("n_bytes") - F.octet_length("kept")).cast("long").alias("n_removed"),
                       F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def vector_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cluster of every 64-component vector among eight, with its distance and the clusters' sums."""
+    vectors = read_table(spark, data_dir, "embeddings")
+    assigned, centroids = cluster_vectors(vectors, whole_components("embedding", 1024.0, 64))
+    total = Window.partitionBy().rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)  # over one row per centroid
+    centroids = centroids.select("cluster", F.col("inertia").alias("cluster_inertia"), F.sum("inertia").over(total).alias("inertia"),
+                                 F.sha2(F.array_join("centroid", ","), 256).alias("centroid_sha256"))
+    return assigned.join(F.broadcast(centroids), "cluster").select("vec_id", "cluster", "distance", "cluster_inertia", "inertia", "centroid_sha256")
+
+
+def token_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How two vocabularies cut every document: common cuts, and links with how often their ids are linked in all documents."""
+    aligned = align_tokenizers(read_table(spark, data_dir, "documents"), ["doc_id"])
+    aligned = staged(aligned.select("kept.doc_id", "n_a", "n_b", "n_shared", "links", F.when(F.col("n_a") > 0, F.sha2("groups", 256)).otherwise("").alias("groups_sha256")),
+                     "token-links")
+    n_links = F.size("links").cast("long")
+    # Every group ends with one link, since both sides' last tokens end there.
+    return aligned.withColumn("support", link_support(aligned)).select(
+        "doc_id", "n_a", "n_b", n_links.alias("n_groups"), n_links.alias("n_links"), "support.n_best", "support.count_sum", "groups_sha256", "n_shared")
+
+
+def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The place of every document, or of its pieces, in training sequences of 4,096 tokens."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", document_ids(spark, "text").alias("ids"))
+    pieces = docs.select("doc_id", F.inline(cut_pieces("ids"))).select(
+        "doc_id", "piece", "start", (F.octet_length("ids") / 4).cast("long").alias("length"), F.crc32("ids").alias("ids_crc32"))
+    packed = pack_pieces(staged(pieces, "document-pieces"), ["doc_id", "piece"])
+    return packed.select("doc_id", "piece", "start", "length", "ids_crc32", "place.sequence_id", "place.offset")
