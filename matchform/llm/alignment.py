@@ -28,7 +28,7 @@ from matchform.llm.common import small_batches
 from matchform.llm.word_tokens import WordMemo, byte_letters, in_a_row, word_encoder
 
 BYTE_VOCABULARY, PIECE_VOCABULARY = "byte_bpe_50k.json", "piece_bpe_32k.model"
-BATCH_BYTES = 2 << 20
+BATCH_BYTES = 1 << 20
 # No token of either side reaches over a single space between two words, so texts are encoded in parts cut there.
 cut_words = re.compile(r"(?<=\S) (?=\S)").split
 
@@ -182,8 +182,7 @@ def link_support(aligned: DataFrame, links: str = "links"):
     best = n == counts.groupby("b")["n"].transform("max").to_numpy()
     shared = aligned.sparkSession.sparkContext.broadcast((keys[order], n[order], best[order]))
 
-    @F.arrow_udf("struct<n_best:long,count_sum:long>")
-    def support(column: pa.Array) -> pa.Array:
+    def summed(column: pa.Array) -> pa.Array:
         keys, n, best = shared.value
         ends = np.concatenate(([0], np.cumsum(pc.fill_null(pc.list_value_length(column), 0).to_numpy(zero_copy_only=False))))
         a, b = (x.to_numpy(zero_copy_only=False).astype(np.int64) for x in column.flatten().flatten())
@@ -191,4 +190,9 @@ def link_support(aligned: DataFrame, links: str = "links"):
         sums = [np.concatenate(([0], np.cumsum(x[at], dtype=np.int64)))[ends] for x in (best, n)]
         return pa.StructArray.from_arrays([pa.array(np.diff(s)) for s in sums], names=["n_best", "count_sum"])
 
+    @F.arrow_udf("struct<n_best:long,count_sum:long>")
+    def support(column: pa.Array) -> pa.Array:
+        # In parts, since a batch of texts can hold tens of millions of links.
+        return pa.concat_arrays([summed(column.slice(at, 500)) for at in range(0, max(len(column), 1), 500)])
+
     return support(F.col(links))
