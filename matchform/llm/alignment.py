@@ -58,9 +58,9 @@ class Side:
         return cls(WordMemo(lambda words: pieces.encode(words, num_threads=1)),
                    [bytes([int(n[3:5], 16)]) if raw else n.replace("▁", " ").encode() for n, raw in names])
 
-    def encode(self, words: pa.DictionaryArray, last: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Ids of all texts in a row, and their number up to the end of each text."""
-        packed = in_a_row(pa.array(self.word_ids(words.dictionary.to_numpy(zero_copy_only=False).tolist()), pa.binary()), words.indices.to_numpy(), last)
+    def encode(self, words: list[str], codes: np.ndarray, last: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of all texts in a row, and their number up to the end of each text; ``codes`` numbers the texts' words."""
+        packed = in_a_row(pa.array(self.word_ids(words), pa.binary()), codes, last)
         return np.frombuffer(packed.buffers()[2] or b"", "<u4").astype(np.int64), np.cumsum(pc.binary_length(packed).to_numpy(), dtype=np.int64) // 4
 
 
@@ -91,8 +91,9 @@ class Aligner:
         """Per text: tokens of each side, pairs that share bytes, links and groups; nothing where a side can't give the text back."""
         parts = [cut_words(t) if t else [] for t in texts]
         last = np.cumsum([len(p) for p in parts], dtype=np.int64)
-        words = pa.array([w for p in parts for w in p], pa.string()).dictionary_encode()
-        sides = [(side, *side.encode(words, last)) for side in (self.a, self.b)]
+        coded = pa.array([w for p in parts for w in p], pa.string()).dictionary_encode()
+        words = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
+        sides = [(side, *side.encode(words, coded.indices.to_numpy(), last)) for side in (self.a, self.b)]
         spaced = pa.array([b" " + t.encode() if t else b"" for t in texts], pa.binary())
         same = np.logical_and(*[pc.equal(in_a_row(s.tokens, ids, ends), spaced).to_numpy(zero_copy_only=False) for s, ids, ends in sides])
         frames, counts = [], []

@@ -25,7 +25,7 @@ is_plain = re.compile(rf"[{LETTERS}](?:[{LETTERS}{MARKS}]|\n(?=[{LETTERS}{MARKS}
 class WordMemo:
     """Ids of words, packed as little-endian unsigned 32-bit integers; starts afresh when full."""
 
-    def __init__(self, encode: Callable[[list[str]], Iterable[list[int]]], held: int = 600_000):
+    def __init__(self, encode: Callable[[list[str]], Iterable[list[int]]], held: int = 450_000):
         self.encode, self.held, self.memo = encode, held, {}
 
     def __call__(self, words: list[str]) -> list[bytes]:
