@@ -276,13 +276,52 @@ def test_quality_model_is_a_distribution_and_finds_junk(spark, no_docs):
     assert ngram_quality.quality_scores(df, trusted.limit(0)).where("accepted").count() == len(rows) - 2
 
     model = ngram_quality.kneser_ney(ngram_quality.counted_grams(df.where("doc_id < 200")))
-    whole = ngram_quality.GramShard(model.toPandas(), list(range(256)), ngram_quality.ORDER)
+    whole = ngram_quality.Spelling(model.toPandas())
     for context in (b"kal", b" mi", b"zzz", b"ozz"):
         every = np.array([int.from_bytes(context + bytes([b]), "big") for b in range(256)], np.uint32)
         assert math.isclose(np.exp(whole.log_probabilities(every)).sum(), 1.0, rel_tol=1e-9)
-    few = ngram_quality.log_perplexity(df, model, ["doc_id"], shard_grams=20).collect()
-    one = ngram_quality.log_perplexity(df, model, ["doc_id"]).collect()
-    assert [r[1] and round(r[1], 9) for r in sorted(few)] == [r[1] and round(r[1], 9) for r in sorted(one)]
+
+
+def plain_perplexities(good: list[str], texts: list[str], spelling) -> list[float | None]:
+    """The word model written out: probabilities of every word after every other, from counted pairs."""
+    cycle = lambda t: list(zip(["", *t.split()], [*t.split(), ""])) if t.split() else []
+    pairs = Counter(p for t in good for p in cycle(t))
+    total, follows = Counter(), Counter()
+    for (before, word), n in pairs.items():
+        total[before] += n
+        follows[word] += 1
+    classes = lambda counts: [sum(n == k for n in counts.values()) for k in (1, 2, 3, 4)]
+    cut = (1.0, *ngram_quality.discounts(*classes(pairs))[1:])  # pairs seen once leave all to the word alone
+    off = ngram_quality.discounts(*classes(follows))
+    free = sum(off[min(n, 3) - 1] for n in follows.values()) / len(pairs)
+    freed = Counter()
+    for (before, _), n in pairs.items():
+        freed[before] += cut[min(n, 3) - 1]
+
+    def chance(before: str, word: str) -> float:
+        own = (follows[word] - off[min(follows[word], 3) - 1]) / len(pairs) if word in follows else 0.0
+        p = own + free * math.exp(spelling.words([word])[0])
+        if before not in total:
+            return p
+        n = pairs[before, word]
+        return (n - cut[min(n, 3) - 1] if n else 0) / total[before] + freed[before] / total[before] * p
+
+    size = lambda t: sum(len(w.encode()) + 3 for _, w in cycle(t))
+    return [-sum(math.log(chance(*p)) for p in cycle(t)) / size(t) if t.split() else None for t in texts]
+
+
+def test_perplexity_matches_a_plain_model(spark):
+    pick = random.Random(12)
+    words = ["".join(pick.choice(["ka", "lo", "mi", "ré"]) for _ in range(pick.randint(1, 3))) for _ in range(60)]
+    good = [" ".join(pick.choices(words, k=pick.randint(1, 80))) for _ in range(120)] + ["", " \n"]
+    texts = good[:20] + ["", "  ", "unseen words only", "ka unseen ka", " ".join(words * 300), "x" * 60, None]
+    df = spark.createDataFrame([(t,) for t in good], "text string").repartition(3)
+    model = ngram_quality.word_model(df)
+    asked = spark.createDataFrame(list(enumerate(texts)), "id long, text string").withColumn("got", ngram_quality.text_measures(spark, model, "text"))
+    got = {r.id: r.got.log_perplexity for r in asked.collect()}
+    want = plain_perplexities(good, [t or "" for t in texts], model.spelling)
+    for i, value in enumerate(want):
+        assert got[i] is None if value is None else math.isclose(got[i], value, rel_tol=1e-9), texts[i]
 
 
 def test_repeated_words_are_not_good_text(spark):
