@@ -176,7 +176,7 @@ def link_counts(aligned: DataFrame) -> DataFrame:
 
 def link_support(aligned: DataFrame, links: str = "links"):
     """Column with each text's ``n_best`` links that are their b id's most frequent (ties included), and the ``count_sum`` over its links."""
-    counts = link_counts(aligned).toPandas()  # bounded by the vocabularies, see above
+    counts = link_counts(aligned).toArrow().to_pandas()  # bounded by the vocabularies, see above
     keys = (counts["a"].to_numpy(np.int64) << 32) + counts["b"].to_numpy(np.int64)
     order = np.argsort(keys)
     n = counts["n"].to_numpy(np.int64)
