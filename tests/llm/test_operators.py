@@ -321,7 +321,7 @@ def test_perplexity_matches_a_plain_model(spark):
     got = {r.id: r.got.log_perplexity for r in asked.collect()}
     want = plain_perplexities(good, [t or "" for t in texts], model.spelling)
     for i, value in enumerate(want):
-        assert got[i] is None if value is None else math.isclose(got[i], value, rel_tol=1e-9), texts[i]
+        assert got[i] is None if value is None else math.isclose(got[i], value, rel_tol=1e-6), texts[i]  # pairs add single-precision values
 
 
 def test_repeated_words_are_not_good_text(spark):
