@@ -43,6 +43,9 @@ BAD_VALUE = "bad_value"
 # A URL with no successful fetch.
 FETCH_FAILED = "fetch_failed"
 
+# The JSON reader refuses single values of over 20 million characters unless told otherwise.
+ANY_LENGTH = {"maxStringLen": str(2**31 - 1)}
+
 
 def _col(c: ColumnOrName) -> Column:
     return F.col(c) if isinstance(c, str) else c
@@ -91,7 +94,7 @@ def unescape_payload(payload: ColumnOrName) -> Column:
     p = F.regexp_replace(p, '"', r"\\u0022")
     p = F.regexp_replace(p, r"\\x([0-9A-Fa-f]{2})", r"\\u00$1")
     literal = F.concat(F.lit('["'), p, F.lit('"]'))
-    return F.from_json(literal, "array<string>", {"allowUnquotedControlChars": "true", "maxStringLen": str(2**31 - 1)})[0]
+    return F.from_json(literal, "array<string>", {"allowUnquotedControlChars": "true", **ANY_LENGTH})[0]
 
 
 def is_json(text: ColumnOrName) -> Column:
@@ -101,8 +104,8 @@ def is_json(text: ColumnOrName) -> Column:
     Set inside a list and inside an object, only a single value is valid.
     """
     text = _col(text)
-    return (F.get_json_object(F.concat(F.lit("["), text, F.lit("]")), "$").isNotNull()
-            & F.get_json_object(F.concat(F.lit('{"v":'), text, F.lit("}")), "$").isNotNull())
+    return (F.from_json(F.concat(F.lit("["), text, F.lit("]")), "array<string>", ANY_LENGTH).isNotNull()
+            & F.from_json(F.concat(F.lit('{"v":'), text, F.lit("}")), "map<string,string>", ANY_LENGTH).isNotNull())
 
 
 def quote_numbers(text: ColumnOrName) -> Column:

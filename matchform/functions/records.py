@@ -13,6 +13,8 @@ from functools import reduce
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from matchform.functions.pages import ANY_LENGTH
+
 from matchform.functions.pages import BAD_SHAPE, BAD_VALUE, MISSING_FIELD
 
 RECORDS = "array<map<string,string>>"
@@ -38,7 +40,7 @@ class Field:
 
 def parse_records(payload: Column) -> Column:
     """The payload as an array of records; null when it is not a JSON array of objects."""
-    return F.from_json(payload, RECORDS)
+    return F.from_json(payload, RECORDS, ANY_LENGTH)
 
 
 def _all(conds: list[Column]) -> Column:

@@ -9,21 +9,26 @@ without writing.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matchform import DEFAULT_AS_OF, DEFAULT_SEASON
+from matchform.plans import audit as au
 from matchform.plans import crawl as cr
 from matchform.plans import fixtures as fx
+from matchform.plans import forecast as fc
 from matchform.plans import ingest as ig
 from matchform.plans import pages as pg
 from matchform.plans import players as pl
 from matchform.plans import model as mo
 from matchform.plans import ratings as ra
 from matchform.plans import seasons as se
+from matchform.plans import swing as sw
 from matchform.plans import team_form as tf
 from matchform.sources.sinks import (
-    default_warehouse, overwrite_slices, overwrite_table, shared_dir, slice_counts, stage_table,
+    default_warehouse, overwrite_slices, overwrite_table, replace_slices, shared_dir, slice_counts, stage_table,
 )
 from matchform.sources.tables import Tables
 from matchform.streaming import streams as st
@@ -58,6 +63,11 @@ def team_form_by_matchday(spark: SparkSession, data_dir: str) -> DataFrame:
     return tf.team_form_by_matchday(_tables(spark, data_dir).team_matches())
 
 
+def team_form_by_league_table(spark: SparkSession, data_dir: str, last_n: int = 6, venue_weight: float = 1.0) -> DataFrame:
+    """Team form with ratings relative to the league-season, to compare teams of different leagues."""
+    return tf.relative_team_form(tf.team_form(_tables(spark, data_dir).team_matches(), last_n, venue_weight))
+
+
 def weighted_team_form(spark: SparkSession, data_dir: str) -> DataFrame:
     return tf.weighted_team_form(_tables(spark, data_dir).team_matches())
 
@@ -117,6 +127,18 @@ def weakest_attacks_ahead(spark: SparkSession, data_dir: str, as_of: str = AS_OF
     return fx.weakest_attacks_ahead(venue_outlook(spark, data_dir, as_of))
 
 
+def fixture_swing(spark: SparkSession, data_dir: str, next_n: int = 6) -> DataFrame:
+    """How each team's fixture difficulty changes from one matchday to the next."""
+    t = _tables(spark, data_dir)
+    return sw.fixture_swing(t.fixtures(), t.team_matches(), next_n)
+
+
+def season_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Expected final points and title chances of every unfinished league-season."""
+    t = _tables(spark, data_dir)
+    return fc.season_forecast(t.fixtures(), t.team_matches())
+
+
 # --- players -------------------------------------------------------------
 
 def appearances_latest(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
@@ -176,6 +198,12 @@ def former_club_appearances(spark: SparkSession, data_dir: str) -> DataFrame:
     return pl.former_club_appearances(_recent(_tables(spark, data_dir)))
 
 
+def appearance_opponents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Club, side and true opponent of every appearance, former clubs included."""
+    t = _tables(spark, data_dir)
+    return pl.appearance_opponents(t.appearances(), t.player_seasons())
+
+
 def player_recent_form_all(spark: SparkSession, data_dir: str, as_of: str = AS_OF) -> DataFrame:
     return pl.player_recent_form_all(_tables(spark, data_dir).appearances(), as_of)
 
@@ -207,6 +235,18 @@ def league_season_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return pl.league_season_summary(t.fixtures(), t.player_seasons(), t.appearances())
 
 
+def warehouse_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every team, match and player on which the four record tables disagree."""
+    t = _tables(spark, data_dir)
+    return au.warehouse_audit(t.team_matches(), t.fixtures(), t.player_seasons(), t.appearances())
+
+
+def xg_revision_impact(spark: SparkSession, data_dir: str, as_of: str = AS_OF, last_n: int = 6, venue_weight: float = 1.0) -> DataFrame:
+    """How far the crawled xG values shift each team's stored form."""
+    t = _tables(spark, data_dir)
+    return au.xg_revision_impact(t.team_matches(), t.page_archive(), as_of, last_n, venue_weight, _stage(spark))
+
+
 # --- whole rebuild -------------------------------------------------------
 
 def transform_raw_tables(spark: SparkSession, data_dir: str, warehouse: str | None = None,
@@ -214,8 +254,8 @@ def transform_raw_tables(spark: SparkSession, data_dir: str, warehouse: str | No
     """Rebuild the three derived tables, form before outlook, each replaced whole.
 
     The outlook reads the ``team_form`` this run has just stored, so it can
-    never see a missing or stale one; each write is one atomic job commit,
-    so a rerun after a stop simply replaces all three again.
+    never see a missing or stale one.  A rerun after a stop replaces all
+    three again.
     """
     t = _tables(spark, data_dir)
     wh = _warehouse(spark, data_dir, warehouse)
@@ -403,7 +443,9 @@ def _ingest_crawl_tables(spark: SparkSession, data_dir: str, warehouse: str | No
     player = write(players.rows, "player")
     # The shortlist is read from the player table this run has just written.
     recent = ig.ingest_player_recent_matches(archive, None, 6, stage=stage, player_lines=player)
-    recent_rows = write(recent.rows, "player_recent_matches")
+    # A slice whose shortlisted players have no usable page keeps no old rows.
+    listed = stage(ig.crawl_shortlist(player, None).select(*SLICE).distinct())
+    recent_rows = _produced(replace_slices(recent.rows, listed, wh, "player_recent_matches", SLICE), listed)
 
     staged_histories = stage(ig.stage_team_histories(archive))
     history = ig.ingest_team_history(archive, as_of, staged=staged_histories)
@@ -447,13 +489,44 @@ def crawl_to_fixture_picks(spark: SparkSession, data_dir: str, warehouse: str |
     wh = _warehouse(spark, data_dir, warehouse)
     raw = _ingest_crawl_tables(spark, data_dir, warehouse, as_of)
     form = overwrite_table(tf.team_form(raw["team_past_matches"]), wh, "team_form")
-    outlook = overwrite_table(fx.fixture_outlook(raw["team_match_data"], form), wh,
+    season_fixtures = raw["team_match_data"].where(F.col("season") == season)
+    outlook = overwrite_table(fx.fixture_outlook(season_fixtures, form), wh,
                               "team_future_opponents_ratings")
     recent = raw["player_recent_matches"].where(F.col("season") == season)
     players = overwrite_table(pl.player_form(recent, as_of), wh, "player_form")
     return pl.fixture_picks(fx.easiest_fixtures(outlook, nulls), players, season, teams)
 
 
+def refresh_warehouse(spark: SparkSession, data_dir: str, warehouse: str | None = None, teams: int = 6, nulls: str = "first",
+                      season: int = SEASON, as_of: str = AS_OF) -> DataFrame:
+    """Apply a crawl to the four record tables, rebuild the form tables from them and report the fixture picks.
+
+    Each merged table is staged before it replaces the stored one, so the
+    warehouse itself can hold the old tables, and running again gives the
+    same tables and rows.  Teams and players without a valid page keep
+    their rows.  An opponent without form fails the run, by name.
+    """
+    t, wh, stage = _tables(spark, data_dir), _warehouse(spark, data_dir, warehouse), _stage(spark)
+    archive = t.page_archive()
+    merged = {
+        "team_matches": cr.merge_crawl_team_history(t.team_matches(), archive, as_of, stage),
+        "fixtures": cr.merge_crawl_fixtures(t.fixtures(), archive, as_of, stage),
+        "player_seasons": cr.merge_crawl_player_seasons(t.player_seasons(), archive, as_of, stage),
+        "appearances": cr.merge_crawl_appearances(t.appearances(), t.fixtures(), archive, stage),
+    }
+    rows = {name: stage(out.rows) for name, out in merged.items()}
+    rows["fixtures"] = cr.with_team_leagues(rows["fixtures"], rows["team_matches"])
+    quarantine = reduce(DataFrame.unionByName, [out.quarantine for out in merged.values()])
+    _quarantine(spark, data_dir, warehouse, "refresh_warehouse", stage(quarantine.dropDuplicates(["url", "reason", "script_index"])))
+    for name, table in rows.items():
+        rows[name] = _store_raw(table, wh, name)
+    form = overwrite_table(tf.team_form(rows["team_matches"]), wh, "team_form")
+    outlook = overwrite_table(fx.fixture_outlook(rows["fixtures"].where("league is not null"), form), wh, "team_future_opponents_ratings")
+    recent = pl.player_recent_matches(rows["player_seasons"], rows["appearances"], season)
+    players = overwrite_table(pl.player_form(recent, as_of), wh, "player_form")
+    return pl.fixture_picks(fx.easiest_fixtures(outlook, nulls), players, season, teams)
+
+
 # --- streams ----------------------------------------------------------------
 
 def _stream_run(spark: SparkSession, data_dir: str, warehouse: str | None, name: str) -> st.StreamRun:

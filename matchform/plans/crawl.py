@@ -73,6 +73,12 @@ def merge_crawl_fixtures(fixtures: DataFrame, archive: DataFrame, as_of: str,
     return PageTable(merged, crawl.quarantine)
 
 
+def with_team_leagues(fixtures: DataFrame, team_matches: DataFrame) -> DataFrame:
+    """Fixtures without a league take that of the team's match history in their season, if it has one."""
+    leagues = _team_leagues(team_matches).withColumnRenamed("league", "_league")
+    return fixtures.join(leagues, ["season", "team"], "left").withColumn("league", F.coalesce("league", "_league")).select(*FIXTURE_COLUMNS)
+
+
 def merge_crawl_player_seasons(player_seasons: DataFrame, archive: DataFrame, as_of: str,
                                stage: Stage = _identity) -> PageTable:
     """Upsert crawled player lines by (id, league, season); lines the crawl lacks stay."""

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from matchform.functions.columns import as_of_timestamp, opponent_by_name
 from matchform.functions.pages import (
-    FETCH_FAILED, LEAGUE_PLAYERS_SCRIPT, LEAGUE_TEAMS_SCRIPT, MISSING_FIELD, BAD_SHAPE, BAD_VALUE,
+    ANY_LENGTH, FETCH_FAILED, LEAGUE_PLAYERS_SCRIPT, LEAGUE_TEAMS_SCRIPT, MISSING_FIELD, BAD_SHAPE, BAD_VALUE,
     PLAYER_MATCHES_SCRIPT, TEAM_FIXTURES_SCRIPT, TEAM_ROSTER_SCRIPT, decode_bodies, quote_numbers, script_bodies,
 )
 from matchform.functions.records import (
@@ -32,7 +32,7 @@ from matchform.functions.records import (
 from matchform.operators.rows import explode_array, rows_where
 from matchform.plans.pages import player_page_url, team_page_url
 from matchform.plans.players import shortlist_rule
-from matchform.sources.archive import DEFAULT_BASE_URL, fetch_summary, latest_pages
+from matchform.sources.archive import DEFAULT_BASE_URL, fetch_summary, latest_pages, of_kind
 
 Stage = Callable[[DataFrame], DataFrame]
 MISSING_PAGE = "missing_page"
@@ -174,7 +174,7 @@ def stage_team_histories(archive: DataFrame) -> DataFrame:
     pages = latest_pages(archive, "league")
     payloads = page_payload(pages, LEAGUE_TEAMS_SCRIPT, PAGE_COLUMNS)
     parsed = payloads.select(*PAGE_COLUMNS, "script_index", "error",
-                             F.map_values(F.from_json(F.col("payload"), TEAMS_SCHEMA)).alias("_teams"))
+                             F.map_values(F.from_json(F.col("payload"), TEAMS_SCHEMA, ANY_LENGTH)).alias("_teams"))
     teams = F.col("_teams")
     shape = (F.when(teams.isNull(), F.lit(BAD_SHAPE))
               .when(~F.forall(teams, lambda t: t["title"].isNotNull() & t["history"].isNotNull()),
@@ -225,23 +225,24 @@ def stage_team_fixtures(team_pages: DataFrame, keep: list[str]) -> DataFrame:
     return stage_records(payloads, FIXTURE_FIELDS, keep)
 
 
-def _keyed_pages(keys: DataFrame, pages: DataFrame, kind: str) -> tuple[DataFrame, DataFrame]:
-    """Join key rows (holding ``url``) to latest pages; also quarantine rows for keys without one."""
-    joined = keys.join(pages.select("url", "fetched_at", "html", "kind"), "url", "left")
-    found = joined.where(F.col("html").isNotNull())
-    missing = joined.where(F.col("html").isNull()).select(
-        "url", F.lit(kind).alias("kind"), F.lit(MISSING_PAGE).alias("reason"),
-        F.lit(None).cast("int").alias("script_index"), F.lit(None).cast("timestamp_ntz").alias("fetched_at"))
-    return found, missing
+def _pages_for(keys: DataFrame, archive: DataFrame, kind: str) -> DataFrame:
+    """Key rows (holding ``url``) with their latest page; those without a page are left out."""
+    pages = latest_pages(archive, kind).select("url", "fetched_at", "html", "kind")
+    return keys.join(pages, "url", "inner")
 
 
-def _with_fetch_reason(missing: DataFrame, archive: DataFrame, kind: str) -> DataFrame:
-    """Tell keys whose URL was fetched without success from keys never fetched."""
-    summary = fetch_summary(archive, kind).select("url", "latest_fetched_at", "ok_fetches")
-    j = missing.join(summary, "url", "left")
-    failed = F.coalesce(F.col("ok_fetches") == 0, F.lit(False))
-    return j.select("url", "kind", F.when(failed, F.lit(FETCH_FAILED)).otherwise(F.col("reason")).alias("reason"),
-                    "script_index", F.coalesce("fetched_at", "latest_fetched_at").alias("fetched_at"))
+def _keys_without_page(keys: DataFrame, staged: DataFrame, archive: DataFrame, kind: str) -> DataFrame:
+    """Quarantine rows of keys that no staged page answers, told apart by whether their URL was ever fetched.
+
+    Only the staged URLs and two narrow columns of the archive are read,
+    never the HTML.
+    """
+    missing = keys.select("url").join(staged.select("url"), "url", "left_anti")
+    fetched = of_kind(archive, kind).groupBy("url").agg(F.max("fetched_at").alias("fetched_at"))
+    return missing.join(fetched, "url", "left").select(
+        "url", F.lit(kind).alias("kind"),
+        F.when(F.col("fetched_at").isNull(), F.lit(MISSING_PAGE)).otherwise(F.lit(FETCH_FAILED)).alias("reason"),
+        F.lit(None).cast("int").alias("script_index"), "fetched_at")
 
 
 def ingest_team_fixtures(archive: DataFrame, season: int | None, as_of: str, base_url: str = DEFAULT_BASE_URL,
@@ -256,11 +257,10 @@ def ingest_team_fixtures(archive: DataFrame, season: int | None, as_of: str, bas
     elif season is not None:
         teams = teams.where(F.col("season") == season)
     keys = teams.withColumn("url", team_page_url(F.col("team"), F.col("season"), base_url))
-    found, missing = _keyed_pages(keys, latest_pages(archive, "team"), "team")
-    staged = stage(stage_team_fixtures(found, ["url", "fetched_at", "kind", "league", "season", "team"]))
+    staged = stage(stage_team_fixtures(_pages_for(keys, archive, "team"), ["url", "fetched_at", "kind", "league", "season", "team"]))
     rows = exploded(staged, ["league", "season", "team"], position="match_seq")
     rows = rows.withColumn("updated_at", as_of_timestamp(as_of)).select(*FIXTURE_TABLE_COLUMNS)
-    quarantine = page_quarantine_rows(staged).unionByName(_with_fetch_reason(missing, archive, "team"))
+    quarantine = page_quarantine_rows(staged).unionByName(_keys_without_page(keys, staged, archive, "team"))
     return PageTable(rows, quarantine)
 
 
@@ -335,14 +335,13 @@ def recent_from_pages(players: DataFrame, archive: DataFrame, last_n: int, keep:
     get ``match_seq`` (array position), the cap and the derived opponent.
     """
     keys = players.withColumn("url", player_page_url(F.col("player_id"), base_url))
-    found, missing = _keyed_pages(keys, latest_pages(archive, "player"), "player")
     cols = ["url", "fetched_at", "kind", *keep]
-    staged = stage(stage_records(page_payload(found, PLAYER_MATCHES_SCRIPT, cols), RECENT_FIELDS, cols,
+    staged = stage(stage_records(page_payload(_pages_for(keys, archive, "player"), PLAYER_MATCHES_SCRIPT, cols), RECENT_FIELDS, cols,
                                  slice_n=last_n))
     rows = exploded(staged, keep, position="match_seq")
     rows = rows.select(*rows.columns, F.lit(last_n).cast("bigint").alias("NUMBER_OF_MATCHES"),
                        opponent_by_name("team", "h_team", "a_team").alias("team_played_against"))
-    quarantine = page_quarantine_rows(staged).unionByName(_with_fetch_reason(missing, archive, "player"))
+    quarantine = page_quarantine_rows(staged).unionByName(_keys_without_page(keys, staged, archive, "player"))
     return PageTable(rows, quarantine)
 
 

@@ -71,6 +71,22 @@ def appearances_latest(appearances: DataFrame) -> DataFrame:
     return latest_per_key(appearances, ["player_id", "match_id"], "loaded_at").select(*APPEARANCE_COLUMNS)
 
 
+def appearance_opponents(appearances: DataFrame, player_seasons: DataFrame) -> DataFrame:
+    """Side, club and opponent of every appearance, by the player's clubs in that league and season.
+
+    Both are null where the season line names neither side, or both sides (a
+    player who changed clubs meets the other one), or is missing.
+    """
+    clubs = season_lines(player_seasons).select(F.col("id").alias("player_id"), "league", "season", F.split("team_title", ",").alias("clubs"))
+    rows = appearances_latest(appearances).join(clubs, ["player_id", "league", "season"], "left")
+    at_home, away = (F.coalesce(F.array_contains("clubs", F.col(team)), F.lit(False)) for team in ("h_team", "a_team"))
+    side = F.when(at_home & ~away, "h").when(away & ~at_home, "a")
+    return rows.withColumn("side", side).select(
+        "player_id", "match_id", "league", "season", "date", "h_team", "a_team", "side",
+        F.when(F.col("side") == "h", F.col("h_team")).when(F.col("side") == "a", F.col("a_team")).alias("club"),
+        F.when(F.col("side") == "h", F.col("a_team")).when(F.col("side") == "a", F.col("h_team")).alias("opponent"))
+
+
 def newest_entries(log: DataFrame, last_n: int) -> DataFrame:
     """Each player's ``last_n`` entries with the lowest ``log_pos`` as ``match_seq`` 0..n-1."""
     order = [F.col("log_pos").asc(), F.col("date").desc(), F.col("match_id").desc()]
@@ -280,3 +296,13 @@ FROM k
 LEFT JOIN f ON f.league IS NOT DISTINCT FROM k.league AND f.season IS NOT DISTINCT FROM k.season
 LEFT JOIN p ON p.league IS NOT DISTINCT FROM k.league AND p.season IS NOT DISTINCT FROM k.season
 LEFT JOIN a ON a.league IS NOT DISTINCT FROM k.league AND a.season IS NOT DISTINCT FROM k.season"""
+
+APPEARANCE_OPPONENTS_SQL = """
+WITH al AS (SELECT * FROM appearances QUALIFY row_number() OVER (PARTITION BY player_id, match_id ORDER BY loaded_at DESC) = 1),
+c AS (SELECT DISTINCT id, league, season, string_split(team_title, ',') AS clubs FROM player_seasons),
+s AS (SELECT al.*, CASE WHEN list_contains(clubs, h_team) AND NOT list_contains(clubs, a_team) THEN 'h'
+                        WHEN list_contains(clubs, a_team) AND NOT list_contains(clubs, h_team) THEN 'a' END AS s
+      FROM al LEFT JOIN c ON c.id = al.player_id AND c.league = al.league AND c.season = al.season)
+SELECT player_id, match_id, league, season, date, h_team, a_team, s AS side,
+       CASE s WHEN 'h' THEN h_team WHEN 'a' THEN a_team END AS club, CASE s WHEN 'h' THEN a_team WHEN 'a' THEN h_team END AS opponent
+FROM s"""

@@ -16,8 +16,8 @@ The matches are reduced in Spark to one row per (league, season, home,
 away) pair with the match count and margin sum, so the data a
 league-season hands to its solve is bounded by the number of team pairs,
 not by the number of rows loaded.  Each league-season is then solved
-exactly in one Arrow-batched pandas task: the normal equations form the
-graph Laplacian ``L r = b`` of the schedule, and the minimum-norm
+exactly in one Arrow-batched pandas task, connected group by connected
+group: the normal equations form the graph Laplacian ``L r = b`` of the schedule, and the minimum-norm
 solution of this consistent singular system is the one whose ratings sum
 to zero on every connected group.
 """
@@ -54,31 +54,57 @@ def pair_totals(matches: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("n"), F.sum("margin").alias("margin_sum"))
 
 
-def solve_group(pairs: pd.DataFrame) -> pd.DataFrame:
-    """Ratings of one league-season from its pair totals (least squares, zero sum per connected group)."""
-    teams = np.array(sorted(set(pairs["home_team"]) | set(pairs["away_team"])), dtype=object)
-    index = {t: i for i, t in enumerate(teams)}
-    h = pairs["home_team"].map(index).to_numpy()
-    a = pairs["away_team"].map(index).to_numpy()
-    n = pairs["n"].to_numpy(dtype=float)
-    m = pairs["margin_sum"].to_numpy(dtype=float)
-    size = len(teams)
-    lap = np.zeros((size, size))
-    np.add.at(lap, (h, h), n)
-    np.add.at(lap, (a, a), n)
-    np.add.at(lap, (h, a), -n)
-    np.add.at(lap, (a, h), -n)
-    b = np.zeros(size)
-    np.add.at(b, h, m)
-    np.add.at(b, a, -m)
-    rating = np.linalg.lstsq(lap, b, rcond=None)[0]
-    matches = np.diag(lap).round().astype("int64")
+def connected_groups(home: np.ndarray, away: np.ndarray, size: int) -> np.ndarray:
+    """For each team the smallest team number it is connected to by matches."""
+    group = np.arange(size)
+    while True:
+        least = np.minimum(group[home], group[away])
+        lower = group.copy()
+        np.minimum.at(lower, home, least)
+        np.minimum.at(lower, away, least)
+        lower = lower[lower]  # jump to what the present representative has found
+        if (lower == group).all():
+            return group
+        group = lower
+
+
+def solve_connected(home: np.ndarray, away: np.ndarray, n: np.ndarray, margin: np.ndarray, size: int) -> np.ndarray:
+    """Least-squares ratings, summing to zero, of ``size`` teams that are all connected."""
+    laplacian, b = np.zeros((size, size)), np.zeros(size)
+    for i, j in ((home, away), (away, home)):
+        np.add.at(laplacian, (i, i), n)
+        np.add.at(laplacian, (i, j), -n)
+    np.add.at(b, home, margin)
+    np.add.at(b, away, -margin)
+    return np.linalg.lstsq(laplacian, b, rcond=None)[0]
+
+
+def solve_season(pairs: pd.DataFrame) -> pd.DataFrame:
+    """Ratings of one league-season from its pair totals.
+
+    Each connected group of teams is solved by itself, so memory grows with
+    the square of the largest group, not of the league.
+    """
+    numbers, teams = pd.factorize(pd.concat([pairs["home_team"], pairs["away_team"]]), sort=True)
+    home, away = numbers[:len(pairs)], numbers[len(pairs):]
+    n, margin = pairs["n"].to_numpy(float), pairs["margin_sum"].to_numpy(float)
+    group = connected_groups(home, away, len(teams))
+    rating = np.zeros(len(teams))
+    by_group = np.argsort(group[home], kind="stable")
+    members = np.argsort(group, kind="stable")
+    starts = np.unique(group)
+    for of_pairs, own in zip(np.split(by_group, np.searchsorted(group[home][by_group], starts[1:])),
+                             np.split(members, np.searchsorted(group[members], starts[1:]))):
+        place = {team: i for i, team in enumerate(own)}
+        h, a = (np.array([place[t] for t in side[of_pairs]]) for side in (home, away))
+        rating[own] = solve_connected(h, a, n[of_pairs], margin[of_pairs], len(own))
+    matches = np.bincount(home, n, len(teams)) + np.bincount(away, n, len(teams))
     first = pairs.iloc[0]
     return pd.DataFrame({"league": first["league"], "season": first["season"], "team": teams,
-                         "rating": rating, "matches": matches})
+                         "rating": rating, "matches": matches.round().astype("int64")})
 
 
 def schedule_adjusted_ratings(fixtures: DataFrame) -> DataFrame:
     """One row per team that played: league, season, team, rating, matches."""
     pairs = pair_totals(played_matches(fixtures))
-    return pairs.groupBy("league", "season").applyInPandas(solve_group, RATING_SCHEMA).select(*RATING_COLUMNS)
+    return pairs.groupBy("league", "season").applyInPandas(solve_season, RATING_SCHEMA).select(*RATING_COLUMNS)

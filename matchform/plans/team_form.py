@@ -141,6 +141,15 @@ def team_form_by_matchday(matches: DataFrame, last_n: int = 6, venue_weight: flo
     return _with_ratings(totals, venue_weight).select(*MATCH_KEYS, *FORM_VALUES)
 
 
+def relative_team_form(form: DataFrame) -> DataFrame:
+    """Team form with the mean ratings of its league-season, and each rating less that mean."""
+    kinds = ("defending", "attacking")
+    means = form.groupBy("league", "season").agg(*[F.avg(f"{kind}_rating").alias(f"league_{kind}_mean") for kind in kinds])
+    return form.join(means, ["league", "season"]).select(
+        *FORM_COLUMNS, *[f"league_{kind}_mean" for kind in kinds],
+        *[(F.col(f"{kind}_rating") - F.col(f"league_{kind}_mean")).alias(f"relative_{kind}_rating") for kind in kinds])
+
+
 def weighted_team_form(matches: DataFrame, last_n: int = 8, venue_weight: float = 1.3) -> DataFrame:
     """Form over the last eight matches with home weight 1.3, worst defence first."""
     form = team_form(matches, last_n=last_n, venue_weight=venue_weight)
@@ -184,6 +193,11 @@ _FORM_SELECT = ", ".join(FORM_COLUMNS)
 
 TEAM_FORM_SQL = f"WITH {_tf_cte('tf', 6, 1.0)} SELECT {_FORM_SELECT} FROM tf"
 
+RELATIVE_TEAM_FORM_SQL = f"""WITH {_tf_cte('tf', 6, 1.0)}
+SELECT {_FORM_SELECT}, avg(defending_rating) OVER w AS league_defending_mean, avg(attacking_rating) OVER w AS league_attacking_mean,
+       defending_rating - avg(defending_rating) OVER w AS relative_defending_rating,
+       attacking_rating - avg(attacking_rating) OVER w AS relative_attacking_rating
+FROM tf WINDOW w AS (PARTITION BY league, season)"""
 SEASON_VENUE_FORM_SQL = f"WITH {_tf_cte('tf', None, 1.0)} SELECT {_FORM_SELECT} FROM tf"
 
 WEIGHTED_TEAM_FORM_SQL = f"""WITH {_tf_cte('tf', 8, 1.3)}

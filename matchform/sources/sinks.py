@@ -91,6 +91,21 @@ def overwrite_slices(df: DataFrame, warehouse: str, name: str, slice_cols: list[
     return read_slices(df.sparkSession, warehouse, name, df.schema)
 
 
+def replace_slices(df: DataFrame, covered: DataFrame, warehouse: str, name: str, slice_cols: list[str]) -> DataFrame:
+    """Replace every slice in ``covered``, also those that ``df`` has no rows for.
+
+    A dynamic overwrite leaves slices without new rows as they are.  Where
+    there are such, the table is written whole, from the rows of all other
+    slices and the new ones.
+    """
+    stored = overwrite_slices(df, warehouse, name, slice_cols)
+    emptied = covered.select(*slice_cols).distinct().join(df.select(*slice_cols).distinct(), slice_cols, "left_anti")
+    left = stored.join(emptied, slice_cols, "left_semi")
+    if left.isEmpty():
+        return stored
+    return overwrite_table(stage_table(stored.join(emptied, slice_cols, "left_anti"), name), warehouse, name, slice_cols)
+
+
 def read_table(spark: SparkSession, warehouse: str, name: str) -> DataFrame:
     return spark.read.parquet(table_location(warehouse, name))
 

@@ -5,9 +5,11 @@ from __future__ import annotations
 import pytest
 
 from matchform import jobs
+from matchform.plans import audit as au
 from matchform.plans import fixtures as fx
 from matchform.plans import players as pl
 from matchform.plans import seasons as se
+from matchform.plans import swing as sw
 from matchform.plans import team_form as tf
 from tests.compare import assert_same_rows, duckdb_rows
 from tests.conftest import data_dir
@@ -19,6 +21,10 @@ CASES = {
     "best_defences": (jobs.best_defences, tf.BEST_DEFENCES_SQL),
     "team_form_by_matchday": (jobs.team_form_by_matchday, tf.TEAM_FORM_BY_MATCHDAY_SQL),
     "expected_points_table": (jobs.expected_points_table, tf.EXPECTED_POINTS_TABLE_SQL),
+    "team_form_by_league_table": (jobs.team_form_by_league_table, tf.RELATIVE_TEAM_FORM_SQL),
+    "fixture_swing": (jobs.fixture_swing, sw.FIXTURE_SWING_SQL),
+    "warehouse_audit": (jobs.warehouse_audit, au.WAREHOUSE_AUDIT_SQL),
+    "appearance_opponents": (jobs.appearance_opponents, pl.APPEARANCE_OPPONENTS_SQL),
     "fixtures_latest": (jobs.fixtures_latest, fx.FIXTURES_LATEST_SQL),
     "fixture_outlook": (jobs.fixture_outlook, fx.FIXTURE_OUTLOOK_SQL),
     "easiest_fixtures": (jobs.easiest_fixtures, fx.EASIEST_FIXTURES_SQL),
