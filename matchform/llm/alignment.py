@@ -21,7 +21,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from matchform.llm.common import small_batches
@@ -114,13 +114,12 @@ class Aligner:
         closes_a = partner >= 0
         partner = partner[closes_a]
         links = np.bincount(a_text[closes_a], minlength=len(texts))
-        return [*[pa.array(c) for c in counts], pa.array(shared), self.linked(a_ids[closes_a], b_ids[partner], links),
+        return [*[pa.array(c) for c in counts], pa.array(shared), *[self.listed(ids, links) for ids in (a_ids[closes_a], b_ids[partner])],
                 self.groups(a_ids, b_ids, closes_a, partner, counts)]
 
     @staticmethod
-    def linked(a_ids: np.ndarray, b_ids: np.ndarray, links: np.ndarray) -> pa.Array:
-        pairs = pa.StructArray.from_arrays([pa.array(x.astype(np.int32)) for x in (a_ids, b_ids)], names=["a", "b"])
-        return pa.ListArray.from_arrays(pa.array(np.concatenate(([0], np.cumsum(links))).astype(np.int32)), pairs)
+    def listed(ids: np.ndarray, links: np.ndarray) -> pa.Array:
+        return pa.ListArray.from_arrays(pa.array(np.concatenate(([0], np.cumsum(links))).astype(np.int32)), pa.array(ids.astype(np.int32)))
 
     def groups(self, a_ids: np.ndarray, b_ids: np.ndarray, closes_a: np.ndarray, closing_b: np.ndarray, counts: list[np.ndarray]) -> pa.Array:
         """The groups of each text as ``a1,a2|b1;a3|b2,b3``."""
@@ -150,8 +149,9 @@ def align_tokenizers(docs: DataFrame, keep: list[str], text_col: str = "text", b
     ``TOKENIZER_DIR``; their contents reach the executors as a broadcast.
 
     Returns the columns ``keep`` as a struct ``kept``, the number of tokens
-    ``n_a`` and ``n_b``, ``n_shared`` pairs with bytes in common, ``links``
-    (ids of tokens that end together, in order) and the ``groups`` as text.
+    ``n_a`` and ``n_b``, ``n_shared`` pairs with bytes in common, ``link_a``
+    and ``link_b`` (ids of tokens that end together, in order; two lists take
+    a quarter of the memory of one with pairs) and the ``groups`` as text.
     A missing or empty text, or one that either side can't give back byte
     for byte, has no tokens, links or groups.
     """
@@ -163,18 +163,19 @@ def align_tokenizers(docs: DataFrame, keep: list[str], text_col: str = "text", b
         for batch in batches:
             for part in small_batches([batch], "text", BATCH_BYTES):
                 yield pa.RecordBatch.from_arrays([part.column("kept"), *aligner.align(part.column("text").to_pylist())],
-                                                 names=["kept", "n_a", "n_b", "n_shared", "links", "groups"])
+                                                 names=["kept", "n_a", "n_b", "n_shared", "link_a", "link_b", "groups"])
 
     kind = rows.schema["kept"].dataType.simpleString()
-    return rows.mapInArrow(align, f"kept {kind}, n_a long, n_b long, n_shared long, links array<struct<a:int,b:int>>, groups string")
+    return rows.mapInArrow(align, f"kept {kind}, n_a long, n_b long, n_shared long, link_a array<int>, link_b array<int>, groups string")
 
 
 def link_counts(aligned: DataFrame) -> DataFrame:
     """How often each pair of ids is linked over all texts: ``a``, ``b`` and ``n``."""
-    return aligned.select(F.explode("links").alias("link")).groupBy("link.a", "link.b").agg(F.count(F.lit(1)).alias("n"))
+    links = aligned.select(F.explode(F.arrays_zip("link_a", "link_b")).alias("link"))
+    return links.groupBy(F.col("link.link_a").alias("a"), F.col("link.link_b").alias("b")).agg(F.count(F.lit(1)).alias("n"))
 
 
-def link_support(aligned: DataFrame, links: str = "links"):
+def link_support(aligned: DataFrame) -> Column:
     """Column with each text's ``n_best`` links that are their b id's most frequent (ties included), and the ``count_sum`` over its links."""
     counts = link_counts(aligned).toArrow().to_pandas()  # bounded by the vocabularies, see above
     keys = (counts["a"].to_numpy(np.int64) << 32) + counts["b"].to_numpy(np.int64)
@@ -183,17 +184,17 @@ def link_support(aligned: DataFrame, links: str = "links"):
     best = n == counts.groupby("b")["n"].transform("max").to_numpy()
     shared = aligned.sparkSession.sparkContext.broadcast((keys[order], n[order], best[order]))
 
-    def summed(column: pa.Array) -> pa.Array:
+    def summed(link_a: pa.Array, link_b: pa.Array) -> pa.Array:
         keys, n, best = shared.value
-        ends = np.concatenate(([0], np.cumsum(pc.fill_null(pc.list_value_length(column), 0).to_numpy(zero_copy_only=False))))
-        a, b = (x.to_numpy(zero_copy_only=False).astype(np.int64) for x in column.flatten().flatten())
+        ends = np.concatenate(([0], np.cumsum(pc.fill_null(pc.list_value_length(link_a), 0).to_numpy(zero_copy_only=False))))
+        a, b = (x.to_numpy(zero_copy_only=False).astype(np.int64) for x in (link_a.flatten(), link_b.flatten()))
         at = np.searchsorted(keys, (a << 32) + b)
         sums = [np.concatenate(([0], np.cumsum(x[at], dtype=np.int64)))[ends] for x in (best, n)]
         return pa.StructArray.from_arrays([pa.array(np.diff(s)) for s in sums], names=["n_best", "count_sum"])
 
     @F.arrow_udf("struct<n_best:long,count_sum:long>")
-    def support(column: pa.Array) -> pa.Array:
+    def support(link_a: pa.Array, link_b: pa.Array) -> pa.Array:
         # In parts, since a batch of texts can hold tens of millions of links.
-        return pa.concat_arrays([summed(column.slice(at, 500)) for at in range(0, max(len(column), 1), 500)])
+        return pa.concat_arrays([summed(link_a.slice(at, 500), link_b.slice(at, 500)) for at in range(0, max(len(link_a), 1), 500)])
 
-    return support(F.col(links))
+    return support("link_a", "link_b")

@@ -68,7 +68,7 @@ def test_alignment_matches_both_libraries(docs):
     assert len(found) == len(ROWS)
     for row in found:
         a_ids, b_ids, shared, links, groups = want[row.kept.doc_id, row.kept.text]
-        assert (row.n_a, row.n_b, [(x.a, x.b) for x in row.links], row.groups) == (len(a_ids), len(b_ids), links, groups), row.kept.text
+        assert (row.n_a, row.n_b, list(zip(row.link_a, row.link_b)), row.groups) == (len(a_ids), len(b_ids), links, groups), row.kept.text
         assert shared is None or row.n_shared == shared
         assert row.support == (sum(counts[x] == best[x[1]] for x in links), sum(counts[x] for x in links))
 
