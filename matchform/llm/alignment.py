@@ -29,6 +29,7 @@ from matchform.llm.word_tokens import WordMemo, byte_letters, in_a_row, word_enc
 
 BYTE_VOCABULARY, PIECE_VOCABULARY = "byte_bpe_50k.json", "piece_bpe_32k.model"
 BATCH_BYTES = 1 << 20
+WORDS_HELD = 250_000  # by each side
 # No token of either side reaches over a single space between two words, so texts are encoded in parts cut there.
 cut_words = re.compile(r"(?<=\S) (?=\S)").split
 
@@ -47,7 +48,7 @@ class Side:
         tokenizer, letters = Tokenizer.from_str(definition), {letter: byte for byte, letter in byte_letters().items()}
         tokenizer.encode_special_tokens = True
         names = [tokenizer.id_to_token(i) or "" for i in range(tokenizer.get_vocab_size())]
-        return cls(WordMemo(word_encoder(tokenizer, " ")), [bytes(letters[c] for c in n) if all(c in letters for c in n) else n.encode() for n in names])
+        return cls(WordMemo(word_encoder(tokenizer, " "), WORDS_HELD), [bytes(letters[c] for c in n) if all(c in letters for c in n) else n.encode() for n in names])
 
     @classmethod
     def of_pieces(cls, model: bytes) -> Side:
@@ -55,7 +56,7 @@ class Side:
 
         pieces = SentencePieceProcessor(model_proto=model)
         names = [(pieces.id_to_piece(i), pieces.is_byte(i)) for i in range(len(pieces))]
-        return cls(WordMemo(lambda words: pieces.encode(words, num_threads=1)),
+        return cls(WordMemo(lambda words: pieces.encode(words, num_threads=1), WORDS_HELD),
                    [bytes([int(n[3:5], 16)]) if raw else n.replace("▁", " ").encode() for n, raw in names])
 
     def encode(self, words: list[str], codes: np.ndarray, last: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
