@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from matchform import DEFAULT_AS_OF, DEFAULT_SEASON
 from matchform.plans import audit as au
+from matchform.plans import backtest as bt
 from matchform.plans import crawl as cr
 from matchform.plans import fixtures as fx
 from matchform.plans import forecast as fc
@@ -182,6 +183,12 @@ def fixture_picks(spark: SparkSession, data_dir: str, teams: int = 6, nulls: str
     return pl.fixture_picks(ranked, _form(t, season, as_of), season, teams)
 
 
+def fixture_picks_backtest(spark: SparkSession, data_dir: str, teams: int = 6, nulls: str = "first") -> DataFrame:
+    """What the picks of every past month went on to deliver, against the other shortlisted players."""
+    t = _tables(spark, data_dir)
+    return bt.fixture_picks_backtest(t.fixtures(), t.team_matches(), t.player_seasons(), t.appearances(), teams, nulls)
+
+
 def players_in_form(spark: SparkSession, data_dir: str, season: int = SEASON, as_of: str = AS_OF, k: int = 20) -> DataFrame:
     return pl.players_in_form(_form(_tables(spark, data_dir), season, as_of), k)
 

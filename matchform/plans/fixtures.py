@@ -96,15 +96,15 @@ def opponents_without_form(fixtures: DataFrame, form: DataFrame, next_n: int = 6
         *TEAM_KEYS, "match_id", "opponent")
 
 
-def easiest_fixtures(outlook: DataFrame, nulls: str = "first") -> DataFrame:
-    """Rank teams of each league-season by the weakness of the defences they face.
+def easiest_fixtures(outlook: DataFrame, nulls: str = "first", within: tuple[str, ...] = ("league", "season")) -> DataFrame:
+    """Rank teams of each league-season (or each group of ``within``) by the weakness of the defences they face.
 
     A higher opponents' defending total means weaker defences ahead.  The
     report puts missing totals first by default, as a descending SQL sort
     does; ``nulls="last"`` puts them last.
     """
     order = [null_order(rounded("overall_opponent_defending_rating"), True, nulls), F.col("team").asc()]
-    return rank_within(outlook, ["league", "season"], order)
+    return rank_within(outlook, within, order)
 
 
 def postponed_fixtures(fixtures: DataFrame, as_of: str) -> DataFrame:
