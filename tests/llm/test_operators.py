@@ -224,6 +224,16 @@ def test_shards_are_even_and_keep_copies_together(spark, no_docs):
     assert sharding.balanced_shards(no_docs, sharding.text_link("text")).count() == 0
 
 
+def test_copies_meet_where_every_text_has_one(spark):
+    df = spark.createDataFrame([(i, f"text {i % 400}") for i in range(800)], "doc_id long, text string").repartition(4)
+    held, sizes = defaultdict(set), Counter()
+    for r in sharding.balanced_shards(df, sharding.text_link("text")).select("text", "place.shard").collect():
+        held[r.text].add(r.shard)
+        sizes[r.shard] += 1
+    assert set(sizes.values()) == {100}
+    assert sum(len(s) > 1 for s in held.values()) <= 40
+
+
 # Byte-level BPE.
 def test_tokens_equal_a_plain_encoder_and_decode(spark, docs, no_docs):
     import tiktoken
@@ -242,12 +252,10 @@ def test_tokens_equal_a_plain_encoder_and_decode(spark, docs, no_docs):
 
 
 # Repeated passages.
-def test_repeated_strings_are_removed(docs, no_docs):
-    data = {i: t.encode() for i, t in TEXTS.items()}
+def assert_repeats_removed(rows: list, data: dict[int, bytes]) -> None:
     length = repeated_text.LENGTH
     seen = Counter(d[i:i + length] for d in data.values() for i in range(len(d) - length + 1))
-    rows = repeated_text.remove_repeats(docs).collect()
-    assert len(rows) == len(ROWS)
+    assert len(rows) == len(data)
     for r in rows:
         text = data[r.doc_id]
         gone = np.zeros(len(text) + 1, int)
@@ -257,7 +265,24 @@ def test_repeated_strings_are_removed(docs, no_docs):
         assert bytes(r.kept) == bytes(b for b, g in zip(text, gone) if not g)
         edges = np.diff(np.concatenate(([0], gone)))
         assert [(s.start, s.end) for s in r.removed] == list(zip(np.flatnonzero(edges == 1).tolist(), np.flatnonzero(edges == -1).tolist()))
-    assert repeated_text.remove_repeats(no_docs).count() == 0
+
+
+@pytest.mark.parametrize("most_places", [repeated_text.CHUNK, 1, 5])
+def test_repeated_strings_are_removed(docs, no_docs, most_places):
+    assert_repeats_removed(repeated_text.remove_repeats(docs, most_places=most_places).collect(), {i: t.encode() for i, t in TEXTS.items()})
+    assert repeated_text.remove_repeats(no_docs, most_places=most_places).count() == 0
+
+
+def test_a_line_in_most_texts_hides_no_repeats(spark):
+    pick = random.Random(5)
+    words = lambda n: "".join(pick.choice("abcdefgh ") for _ in range(n))
+    line, passage = words(150), words(420)
+    texts = [words(pick.randint(0, 300)) + line + words(pick.randint(0, 300)) for _ in range(120)]
+    texts += [words(40) + passage[pick.randint(0, 100):pick.randint(250, 420)] + line + words(60) for _ in range(40)]
+    texts += [line + "x" * 50, line + "x" * 49 + "y", "z" * 900, "ab" * 300, words(30) + texts[0][-170:], texts[3]]
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(3)
+    for most_places in (30, repeated_text.CHUNK):
+        assert_repeats_removed(repeated_text.remove_repeats(df, most_places=most_places).collect(), {i: t.encode() for i, t in enumerate(texts)})
 
 
 # Quality.
