@@ -2,9 +2,10 @@
 
 Documents start spread evenly over the shards.  In each round a document
 with linked documents elsewhere asks to move to the shard that holds most
-of them, and moves only by changing places with an unlinked document
-there.  Every exchange keeps the number of rows in each shard, so the
-quotas hold at any time while fewer and fewer links are cut.
+of them, and moves only by changing places with a document there: first
+with unlinked ones, then with linked ones that want to go the other way.
+Every exchange keeps the number of rows in each shard, so the quotas hold
+at any time while fewer and fewer links are cut.
 """
 
 from __future__ import annotations
@@ -62,12 +63,32 @@ def exchanges(rows: DataFrame) -> DataFrame:
                                           F.struct(F.col("free_row").alias("row"), F.col("origin").alias("moved_to")))).alias("m")).select("m.*")
 
 
+def swaps(rows: DataFrame, turn: int) -> DataFrame:
+    """New shards of linked documents that change places with each other, as ``row`` and ``moved_to``.
+
+    Each group gathers in the shard that holds most of it; ``turn`` decides
+    anew between equal ones, so that groups split alike choose different
+    sides and can help each other.  Both groups of an exchange gain.
+    """
+    held = rows.where("linked").groupBy("link", "shard").agg(F.count(F.lit(1)).alias("n"))
+    target = F.max_by("shard", F.struct("n", F.xxhash64("link", "shard", F.lit(turn)))).alias("target")
+    movers = rows.where("linked").join(held.groupBy("link").agg(target, F.count(F.lit(1)).alias("parts")).where("parts > 1"), "link")
+    movers = numbered(movers.where("shard != target").select("row", "shard", "target"), ["shard", "target"], "row", "turn")
+    partners = movers.select(F.col("shard").alias("target"), F.col("target").alias("shard"), "turn")
+    return movers.join(partners, ["shard", "target", "turn"]).select("row", F.col("target").alias("moved_to"))
+
+
+def moved(rows: DataFrame, moves: DataFrame) -> DataFrame:
+    return rows.join(moves, "row", "left").withColumn("shard", F.coalesce("moved_to", "shard")).drop("moved_to")
+
+
 def balanced_shards(docs: DataFrame, link: Column, shards: int = 8, rounds: int = 8, keep: list[str] | None = None) -> DataFrame:
     """Put documents into shards whose row counts differ by one at most, linked ones together where they fit.
 
     Args:
         link: documents with equal values are linked; a missing value links to nothing.
-        rounds: at most so many rounds; it ends earlier when nobody moves.
+        rounds: at most so many rounds of exchanges with unlinked documents.
+            Exchanges between linked ones go on until none is left that helps both.
         keep: columns to return (all by default).
 
     Returns the kept columns and a struct ``place`` with ``shard`` (from 0)
@@ -86,8 +107,12 @@ def balanced_shards(docs: DataFrame, link: Column, shards: int = 8, rounds: int
         moves = staged(exchanges(placed), "shard-moves")
         if moves.isEmpty():
             break
-        placed = staged(placed.join(moves, "row", "left").withColumn("shard", F.coalesce("moved_to", "shard")).drop("moved_to"),
-                        "shard-round")
+        placed = staged(moved(placed, moves), "shard-round")
+    # Every exchange brings two groups closer together, so this ends.
+    turn = 0
+    while not (moves := staged(swaps(placed, turn), "shard-moves")).isEmpty():
+        placed = staged(moved(placed, moves), "shard-round")
+        turn += 1
     slots = numbered(placed.select("row", "shard"), ["shard"], "row", "slot")
     return (rows.join(slots, "row")
             .select(*[F.col("kept").getField(c).alias(c) for c in names], F.struct("shard", "slot").alias("place")))
