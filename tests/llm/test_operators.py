@@ -267,7 +267,7 @@ def assert_repeats_removed(rows: list, data: dict[int, bytes]) -> None:
         assert [(s.start, s.end) for s in r.removed] == list(zip(np.flatnonzero(edges == 1).tolist(), np.flatnonzero(edges == -1).tolist()))
 
 
-@pytest.mark.parametrize("most_places", [repeated_text.CHUNK, 1, 5])
+@pytest.mark.parametrize("most_places", [repeated_text.MOST_PLACES, 1, 5])
 def test_repeated_strings_are_removed(docs, no_docs, most_places):
     assert_repeats_removed(repeated_text.remove_repeats(docs, most_places=most_places).collect(), {i: t.encode() for i, t in TEXTS.items()})
     assert repeated_text.remove_repeats(no_docs, most_places=most_places).count() == 0
@@ -281,7 +281,7 @@ def test_a_line_in_most_texts_hides_no_repeats(spark):
     texts += [words(40) + passage[pick.randint(0, 100):pick.randint(250, 420)] + line + words(60) for _ in range(40)]
     texts += [line + "x" * 50, line + "x" * 49 + "y", "z" * 900, "ab" * 300, words(30) + texts[0][-170:], texts[3]]
     df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(3)
-    for most_places in (30, repeated_text.CHUNK):
+    for most_places in (30, repeated_text.MOST_PLACES):
         assert_repeats_removed(repeated_text.remove_repeats(df, most_places=most_places).collect(), {i: t.encode() for i, t in enumerate(texts)})
 
 
