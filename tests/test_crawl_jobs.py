@@ -175,3 +175,14 @@ def test_missing_totals_rank_first_or_last(spark):
                                     "league string, season int, team string, overall_opponent_defending_rating double")
     order = lambda nulls: [r.team for r in fx.easiest_fixtures(outlook, nulls).orderBy("rank").collect()]
     assert order("first") == ["Oak", "Elm", "Ash"] and order("last") == ["Elm", "Ash", "Oak"]
+
+
+def test_shortlist_changes_compare_crawled_leagues_only(spark):
+    lines = [LINES[0], dict(LINES[0], id="11", player_name="Stays"), dict(LINES[0], id="12", player_name="Few games", games="3")]
+    archive = spark.createDataFrame(crawl_of((200, page([])), lines), ARCHIVE_SCHEMA)
+    stored = [("9", "Leaves", 9, "AA", 2024), ("11", "Stays", 5, "AA", 2024), ("12", "Few games", 4, "AA", 2024),
+              ("10", "Other league", 9, "BB", 2024), ("13", "Other season", 9, "AA", 2023), ("14", "Never listed", 2, "AA", 2024)]
+    seasons = spark.createDataFrame([(*r, 3.0, 1.0, "Ash") for r in stored],
+                                    "id string, player_name string, games long, league string, season int, xG double, xA double, team_title string")
+    changes = {tuple(r) for r in crawl.shortlist_changes(seasons, archive, 2024).collect()}
+    assert changes == {("AA", "7", LINES[0]["player_name"], "added"), ("AA", "9", "Leaves", "dropped"), ("AA", "12", "Few games", "dropped")}
