@@ -99,12 +99,14 @@ def near_links(values: DataFrame, distance: int) -> DataFrame:
     # Fingerprints fill few files, but each becomes dozens of entries: deal them to as many tasks as a shuffle has.
     tasks = int(values.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     dealt_values = values.select("fingerprint").repartition(tasks, "fingerprint")
-    entries = dealt_values.select("fingerprint", F.inline(signatures(F.col("fingerprint"), distance)))
-    # With a bit left out, only entries seen with both of its values can add a pair.
-    shared = (entries.groupBy("slot", "rest").agg(F.count(F.lit(1)).alias("n"), F.min("bit").alias("low"), F.max("bit").alias("high"))
-              .where("n > 1 and (low is null or low < high)").select("slot", "rest", F.ceil(F.col("n") / BLOCK).cast("int").alias("blocks")))
+    # Counting and joining read the same shuffled entries, for which both must use the same columns.
+    entries = dealt_values.select("fingerprint", F.inline(signatures(F.col("fingerprint"), distance))).repartition("slot", "rest")
+    shared = (entries.groupBy("slot", "rest").agg(F.count(F.lit(1)).alias("n"), F.min("bit").alias("low"), F.max("bit").alias("high"),
+                                                  F.min("fingerprint").alias("first"), F.max("fingerprint").alias("last"))
+              .where("first < last").select("slot", "rest", "low", "high", F.ceil(F.col("n") / BLOCK).cast("int").alias("blocks")))
     block = F.pmod(F.xxhash64("fingerprint"), F.col("blocks")).cast("int")
-    dealt = (entries.join(shared, ["slot", "rest"]).withColumn("block", block)
+    # With a bit left out, only entries seen with both of its values can add a pair.
+    dealt = (entries.join(shared.hint("shuffle_hash"), ["slot", "rest"]).where("bit is null or low < high").withColumn("block", block)
              .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
              .select(F.xxhash64("slot", "rest", F.least("block", "other"), F.greatest("block", "other")).alias("task"), "fingerprint"))
 
@@ -140,14 +142,15 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     names = docs.columns if keep is None else keep
     marks = staged(docs.select(F.col(id_col).alias("id"), simhash(text_col, shingle).alias("fingerprint")), "fingerprints")
     values = staged(marks.groupBy("fingerprint").agg(F.min("id").alias("first")), "fingerprint-values")
-    parts = connected_components(near_links(values, distance))
-    grouped = values.join(parts.withColumnRenamed("node", "fingerprint"), "fingerprint", "left")
+    # These tables grow with the documents, so none is broadcast.
+    parts = connected_components(near_links(values, distance)).withColumnRenamed("node", "fingerprint")
+    grouped = values.join(parts.hint("merge"), "fingerprint", "left")
     grouped = grouped.withColumn("component", F.coalesce("component", "fingerprint"))
     first = grouped.groupBy("component").agg(F.min("first").alias("component_id"))
-    groups = grouped.join(first, "component").select("fingerprint", "component_id")
+    groups = grouped.join(first.hint("merge"), "component").select("fingerprint", "component_id").hint("merge")
     if set(names) == {id_col}:
         return marks.join(groups, "fingerprint").select(F.col("id").alias(id_col), F.struct("fingerprint", "component_id").alias("near"))
     found = marks.join(groups, "fingerprint").select(F.col("id").alias("__id"), F.struct("fingerprint", "component_id").alias("near")).distinct()
     rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in names]).alias("__row"), F.col(id_col).alias("__own"))
-    return (rows.join(found, F.col("__own").eqNullSafe(F.col("__id")))
+    return (rows.join(found.hint("merge"), F.col("__own").eqNullSafe(F.col("__id")))
             .select(*[F.col("__row").getField(c).alias(c) for c in names], "near"))

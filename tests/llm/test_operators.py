@@ -189,6 +189,16 @@ def test_components_of_long_chains(spark):
     assert found == {i: 0 for i in range(301)} | {1000: 1000, 1001: 1000}
 
 
+def is_broadcast(df) -> bool:
+    return "Broadcast" in df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_near_duplicates_broadcast_no_fingerprints(docs):
+    values = docs.select(F.xxhash64("text").alias("fingerprint")).distinct()
+    assert not is_broadcast(simhash.near_links(values, 3))
+    assert not is_broadcast(simhash.near_duplicates(docs, keep=["doc_id"])) and not is_broadcast(simhash.near_duplicates(docs))
+
+
 # Nearest vectors.
 def test_highest_inner_products(spark, monkeypatch):
     monkeypatch.setattr(nearest, "CANDIDATE_BLOCK", 60)
