@@ -12,13 +12,13 @@ def large_star(edges: DataFrame) -> DataFrame:
     """Link every larger neighbour of a node to the node's smallest neighbour (itself included)."""
     both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
     least = both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("least"))
-    return both.where("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("least").alias("b")).distinct()
+    return both.where("b > a").join(least.hint("merge"), "a").select(F.col("b").alias("a"), F.col("least").alias("b")).distinct()
 
 
 def small_star(edges: DataFrame) -> DataFrame:
     """Link a node and its smaller neighbours to the smallest of them; ``a > b`` in every edge."""
     least = edges.groupBy("a").agg(F.min("b").alias("least"))
-    linked = edges.join(least, "a").select(F.col("b").alias("a"), F.col("least").alias("b")).where("a != b")
+    linked = edges.join(least.hint("merge"), "a").select(F.col("b").alias("a"), F.col("least").alias("b")).where("a != b")
     return linked.unionByName(least.select("a", F.col("least").alias("b"))).distinct()
 
 
@@ -28,7 +28,8 @@ def connected_components(edges: DataFrame, rounds: int = 60) -> DataFrame:
     ``edges`` has columns ``a`` and ``b`` of one ordered type.  Alternating
     large and small stars turn each component into a star around its
     smallest node in a number of rounds that grows with the logarithm of
-    the graph.  Loops are ignored.
+    the graph.  Loops are ignored.  No join broadcasts a side, since all of
+    them grow with the graph and every round would leave some in the driver.
     """
     ordered = edges.where("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
     edges, before = staged(ordered, "edges"), None

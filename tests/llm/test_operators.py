@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from matchform.llm import byte_pairs, chat, exact_dedup, mixing, nearest, ngram_quality, repeated_text, secret_scan, sharding, simhash
 from matchform.llm.common import word_count
-from matchform.llm.components import connected_components
+from matchform.llm.components import connected_components, large_star, small_star
 
 from .texts import SCHEMA, documents
 
@@ -193,6 +193,11 @@ def is_broadcast(df) -> bool:
     return "Broadcast" in df._jdf.queryExecution().executedPlan().toString()
 
 
+def test_components_broadcast_no_edges(spark):
+    edges = spark.createDataFrame([(3, 1), (3, 2), (4, 3)], "a long, b long")
+    assert not is_broadcast(large_star(edges)) and not is_broadcast(small_star(edges))
+
+
 def test_near_duplicates_broadcast_no_fingerprints(docs):
     values = docs.select(F.xxhash64("text").alias("fingerprint")).distinct()
     assert not is_broadcast(simhash.near_links(values, 3))
