@@ -295,11 +295,17 @@ def counted_spans(texts: DataFrame, places: DataFrame) -> DataFrame:
 
     # Both halves hold the anchor; equal surroundings at the edge of a text may be as short as one string.
     around = staged(repeats(places, surroundings).groupBy("row", "at").agg(
-        F.max("whole").alias("whole"), F.min("start").alias("first"), F.max("end").alias("last"),
-        F.collect_list(F.struct("at", "start", "end")).alias("halves")), "surroundings")
-    halves = staged(around.where("NOT whole").groupBy("row").agg(F.flatten(F.collect_list("halves")).alias("places")), "halves")
+        F.max(F.when(F.col("whole"), F.struct("n", "key"))).alias("whole"), F.min("start").alias("first"), F.max("end").alias("last"),
+        F.collect_list(F.struct("n", "at", "start", "end")).alias("halves")), "surroundings")
+    # Where all surroundings occur again, other places may still share a part of them: those with a half that occurs more often.
+    # One of the equal places then stands for all.
+    shared = F.filter("halves", lambda half: half["n"] > F.coalesce("whole.n", F.lit(0)))
+    partly = around.select("row", "at", "whole.key", shared.alias("halves")).where(F.size("halves") > 0)
+    one = partly.where("key IS NOT NULL").groupBy("key").agg(F.min(F.struct("row", "at", "halves")).alias("one")).select("one.row", "one.halves")
+    halves = partly.where("key IS NULL").select("row", "halves").unionByName(one)
+    halves = staged(halves.groupBy("row").agg(F.flatten(F.collect_list("halves")).alias("places")), "halves")
     strings = repeats(halves, strings_around).groupBy("row", "at").agg(F.min("start").alias("start"), F.max("end").alias("end"))
-    return around.where("whole").select("row", F.col("first").alias("start"), F.col("last").alias("end")).unionByName(strings.drop("at"))
+    return around.where("whole IS NOT NULL").select("row", F.col("first").alias("start"), F.col("last").alias("end")).unionByName(strings.drop("at"))
 
 
 def without_spans(text: bytes, spans: list[dict] | None) -> tuple[bytes, list[tuple[int, int]]]:

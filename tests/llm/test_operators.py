@@ -300,6 +300,17 @@ def test_a_line_in_most_texts_hides_no_repeats(spark):
         assert_repeats_removed(repeated_text.remove_repeats(df, most_places=most_places).collect(), {i: t.encode() for i, t in enumerate(texts)})
 
 
+@pytest.mark.parametrize("most_places", [1, repeated_text.MOST_PLACES])
+def test_a_part_of_copied_texts_is_found_in_another(spark, most_places):
+    pick = random.Random(6)
+    words = lambda n: "".join(pick.choice("abcdefgh ") for _ in range(n))
+    passage = words(260)
+    copied = words(150) + passage + words(150)
+    texts = [copied, copied, words(90) + passage + words(170), words(500)]
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(2)
+    assert_repeats_removed(repeated_text.remove_repeats(df, most_places=most_places).collect(), {i: t.encode() for i, t in enumerate(texts)})
+
+
 # Quality.
 def test_quality_model_is_a_distribution_and_finds_junk(spark, no_docs):
     pick = random.Random(8)
