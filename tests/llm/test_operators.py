@@ -194,7 +194,7 @@ def is_broadcast(df) -> bool:
 
 
 def test_components_broadcast_no_edges(spark):
-    edges = spark.createDataFrame([(3, 1), (3, 2), (4, 3)], "a long, b long")
+    edges = spark.sql("SELECT * FROM VALUES (3L, 1L), (3L, 2L), (4L, 3L) AS edges(a, b)")  # of known, small size
     assert not is_broadcast(large_star(edges)) and not is_broadcast(small_star(edges))
 
 
