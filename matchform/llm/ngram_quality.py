@@ -7,8 +7,10 @@ Counts, discounts and probabilities are aggregations and joins.
 
 Word pairs seen once are given up whole to the shorter context.  So the
 model keeps only pairs that repeat, and the rest follows from word counts.
-Its size is bounded by the number of texts it is trained on, so every task
-holds it and scores its texts where they are; no text is ever shuffled.
+Every task holds the entries counted most often, up to a fixed number, and
+scores its texts where they are.  The rarer entries stay a table.  A filter of
+fixed size tells which words and pairs of a text may be among them, and only
+those are joined to it.
 
 A document is rejected when its perplexity lies far outside what trusted
 texts of its language show, or when its word pairs repeat far more often.
@@ -33,7 +35,39 @@ GAP = "\n" * (ORDER - 1)  # what the spelling model looks back on, so that no wo
 # Added to the chance that two word pairs are equal, so that texts without repeats have a logarithm.
 RARE = 1e-5
 SHARED_TEXTS = 50
-TRAINING_TEXTS = 100_000
+HELD_ENTRIES = 4_000_000
+FILTER_BITS = 1 << 27
+
+
+def key_filter(keys: DataFrame) -> np.ndarray:
+    """A fixed number of bits, set at the place of every key (column ``key``); other keys may share a place."""
+    place = F.shiftright("key", 31).bitwiseXOR(F.col("key")).bitwiseAND(F.lit(FILTER_BITS - 1)) + 1
+    places = keys.select(F.bitmap_bucket_number(place).alias("bucket"), F.bitmap_bit_position(place).alias("bit")).repartition("bucket")
+    rows = places.groupBy("bucket").agg(F.bitmap_construct_agg("bit").alias("bits")).toArrow()
+    bits = np.zeros((FILTER_BITS >> 15, 1 << 12), np.uint8)
+    for bucket, part in zip(rows["bucket"].to_pylist(), rows["bits"]):
+        bits[bucket - 1] = np.frombuffer(part.as_buffer(), np.uint8)
+    return bits.ravel()
+
+
+def may_hold(bits: np.ndarray | None, keys: np.ndarray) -> np.ndarray:
+    """Which keys have their place set; none without a filter."""
+    if bits is None:
+        return np.zeros(len(keys), bool)
+    place = (keys >> 31 ^ keys) & (FILTER_BITS - 1)
+    return (bits[place >> 3] >> (place & 7).astype(np.uint8) & 1).astype(bool)
+
+
+def texts_of(docs: DataFrame, ids: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    """The column ``text`` of all documents with one of the ids (column ``__id``); few other texts are shuffled."""
+    shared = docs.sparkSession.sparkContext.broadcast(key_filter(ids.select(F.xxhash64("__id").alias("key"))))
+
+    @F.arrow_udf("boolean")
+    def likely(keys: pa.Array) -> pa.Array:
+        return pa.array(may_hold(shared.value, keys.to_numpy()))
+
+    texts = docs.select(F.col(id_col).alias("__doc"), F.col(text_col).alias("text")).where(likely(F.xxhash64(id_col)))
+    return texts.join(ids.hint("merge"), F.col("__doc") == F.col("__id"), "left_semi").select("text")
 
 
 def byte_grams(data: bytes, order: int = ORDER) -> np.ndarray:
@@ -193,16 +227,25 @@ def taken_off(count: str, discount: tuple[float, float, float]) -> Column:
 
 
 class WordModel:
-    """What words and repeated word pairs add to a text's log-probability, as sorted arrays."""
+    """What words and repeated word pairs add to a text's log-probability, as sorted arrays.
 
-    def __init__(self, words: pa.Table, pairs: pa.Table, unknown: float, spelling: Spelling):
+    Entries that aren't held are the table ``rarer``, None if there are none:
+    ``key`` (a word or a pair) and what it ``adds`` to a text scored without it.
+    """
+
+    def __init__(self, words: pa.Table, pairs: pa.Table, unknown: float, spelling: Spelling, rarer: DataFrame | None = None):
         self.words, self.pairs = [(t["key"].to_numpy(), t["adds"].to_numpy()) for t in (words.sort_by("key"), pairs.sort_by("key"))]
-        self.unknown, self.spelling = unknown, spelling
+        self.unknown, self.spelling, self.rarer = unknown, spelling, rarer
+        self.filter = key_filter(rarer) if rarer else None
+
+    def __getstate__(self) -> dict:
+        return self.__dict__ | {"rarer": None}  # tasks can't read tables
 
     def measures(self, texts: pa.Array) -> pa.Array:
         """``log_perplexity`` (per byte) and ``log_repeats`` of each text; null without words.
 
         Repeats are the chance that two word pairs drawn from the text are equal, which doesn't depend on its length.
+        ``size`` is the number of bytes, and ``open`` has the words and pairs that may be among the rarer entries.
         """
         words, count = TextWords(texts), len(texts)
         known, value = found(self.words, words.keys)
@@ -219,12 +262,27 @@ class WordModel:
         n = np.diff(np.append(first, len(pair)))
         same = np.bincount(text[first], n * (n - 1.0), count) / np.maximum(pairs * (pairs - 1.0), 1)
         empty = pairs == 0
-        return pa.StructArray.from_arrays([pa.array(-total / np.maximum(size, 1), mask=empty), pa.array(np.log(same + RARE), mask=empty)],
-                                          names=["log_perplexity", "log_repeats"])
+        return pa.StructArray.from_arrays([pa.array(-total / np.maximum(size, 1), mask=empty), pa.array(np.log(same + RARE), mask=empty),
+                                           pa.array(size), self.open(words, known, seen, count)], names=["log_perplexity", "log_repeats", "size", "open"])
+
+    def open(self, words: TextWords, known: np.ndarray, seen: np.ndarray, count: int) -> pa.Array:
+        word = np.flatnonzero((~known & may_hold(self.filter, words.keys))[words.word])
+        pair = np.flatnonzero(~seen & may_hold(self.filter, words.pairs))
+        text = words.text[np.concatenate((word, pair))]
+        keys = np.concatenate((words.keys[words.word[word]], words.pairs[pair]))[np.argsort(text, kind="stable")]
+        ends = np.cumsum(np.bincount(text, minlength=count))
+        return pa.ListArray.from_arrays(pa.array(np.concatenate(([0], ends)).astype(np.int32)), pa.array(keys))
 
 
-def word_model(good: DataFrame) -> WordModel | None:
-    """Train on the column ``text`` of a bounded table; None if it has no words."""
+def least_held(counts: DataFrame, held: int) -> int:
+    """The smallest count ``n`` such that at most ``held`` rows have it or a larger one."""
+    rows = counts.groupBy("n").agg(F.count(F.lit(1)).alias("rows")).toPandas().sort_values("n", ascending=False)
+    fits = rows["n"][rows["rows"].cumsum() <= held]
+    return int(fits.min()) if len(fits) else int(rows["n"].max()) + 1
+
+
+def word_model(good: DataFrame, held: int = HELD_ENTRIES) -> WordModel | None:
+    """Train on the column ``text`` of a table, which is read three times; None if it has no words."""
     context = good.sparkSession.sparkContext
     spelling = Spelling(kneser_ney(counted_grams(good)).toArrow().to_pandas())
     words = staged(counted_words(good, context.broadcast(spelling)), "word-counts")
@@ -245,26 +303,39 @@ def word_model(good: DataFrame) -> WordModel | None:
     off = taken_off("follows", discounts(*words.agg(*[F.count_if(F.col("follows") == k) for k in (1, 2, 3, 4)]).first()))
     follows, free = words.agg(F.sum("follows"), F.sum(off)).first()
     unknown = float(np.log(free / follows))
-    words = staged(words.select("word", "freed", F.log(F.col("freed") / F.col("total")).alias("rest"),
+    words = staged(words.select("word", "freed", F.log(F.col("freed") / F.col("total")).alias("rest"), F.col("total").alias("n"),
+                                (F.col("spelling") + unknown).alias("spelled"),
                                 ((F.col("follows") - off) / follows + F.exp(F.col("spelling") + unknown)).alias("p")), "word-model")
     values = pairs.join(words.select(F.col("word").alias("before"), "freed"), "before").join(words.select("word", "p"), "word")
     # A word comes as often before another as after one, so what it leaves to shorter contexts counts with the word itself.
-    return WordModel(words.select(F.col("word").alias("key"), (F.log("p") + F.col("rest")).alias("adds")).toArrow(),
-                     values.select(F.col("pair").alias("key"), F.log1p((F.col("n") - taken) / (F.col("freed") * F.col("p"))).cast("float").alias("adds")).toArrow(),
-                     unknown, spelling)
+    singles = words.select(F.col("word").alias("key"), "n", (F.log("p") + F.col("rest")).alias("adds"), "spelled")
+    doubles = staged(values.select(F.col("pair").alias("key"), "n", F.log1p((F.col("n") - taken) / (F.col("freed") * F.col("p"))).cast("float").alias("adds")), "pair-entries")
+    least = least_held(words.select("n").unionAll(pairs.select("n")), held)
+    rarer = None
+    if least > 1:  # a word that isn't held is scored by its spelling
+        rarer = singles.select("key", "n", (F.col("adds") - F.col("spelled")).alias("adds")).unionAll(doubles).where(F.col("n") < least)
+        rarer = staged(rarer.select("key", "adds"), "rarer-entries")
+    return WordModel(*[entries.where(F.col("n") >= least).select("key", "adds").toArrow() for entries in (singles, doubles)], unknown, spelling, rarer)
 
 
 def text_measures(spark, model: WordModel, text: str | Column) -> Column:
-    """``log_perplexity`` and ``log_repeats`` of every text (see ``WordModel.measures``)."""
+    """Scores of every text by the entries that tasks hold (see ``WordModel.measures``)."""
     shared = spark.sparkContext.broadcast(model)
 
-    @F.arrow_udf("struct<log_perplexity:double,log_repeats:double>")
+    @F.arrow_udf("struct<log_perplexity:double,log_repeats:double,size:double,open:array<bigint>>")
     def measure(column: pa.Array) -> pa.Array:
         return pa.concat_arrays([shared.value.measures(column.slice(at, 400)) for at in range(0, max(len(column), 1), 400)])
 
     return measure(text_or_empty(text))
 
 
+def with_rarer(scores: DataFrame, rarer: DataFrame) -> DataFrame:
+    """Add what the rarer entries say to the ``log_perplexity`` of scored texts."""
+    scores = staged(scores.withColumn("row", F.monotonically_increasing_id()), "open-scores")
+    more = scores.select("row", F.explode("open").alias("key")).join(rarer, "key").groupBy("row").agg(F.sum("adds").alias("more"))
+    return scores.join(more, "row", "left").withColumn("log_perplexity", F.col("log_perplexity") - F.coalesce("more", F.lit(0.0)) / F.col("size"))
+
+
 def language_limits(sample: DataFrame, measures: dict[str, str], margin: float) -> tuple[DataFrame, dict[str, float | None]]:
     """Limits of each language (``__lang``) and of all, from the scores of good texts; ``measures`` names the limit of each score.
 
@@ -287,7 +358,7 @@ def language_limits(sample: DataFrame, measures: dict[str, str], margin: float)
 
 
 def quality_scores(docs: DataFrame, trusted: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang",
-                   margin: float = 7.0, training_texts: int = TRAINING_TEXTS) -> DataFrame:
+                   margin: float = 7.0, held_entries: int = HELD_ENTRIES) -> DataFrame:
     """Perplexity and repetition of every document and whether it is accepted.
 
     Args:
@@ -296,9 +367,9 @@ def quality_scores(docs: DataFrame, trusted: DataFrame, id_col: str = "doc_id",
             what perplexity and repetition good texts have in each language.
         margin: either limit is their median plus so many times its
             distance to the upper quartile (see ``language_limits``).
-        training_texts: at most so many trusted texts train the model, those
-            whose ids have the smallest hashes.  This bounds the model that
-            every task holds; limits come from all held-out texts.
+        held_entries: at most so many words and word pairs of the model are
+            held by every task; the rarer ones are joined to the texts.  The
+            scores don't depend on it.
 
     Returns id, language, ``log_perplexity`` and its ``limit``, ``log_repeats``
     (of the chance that two word pairs of the text are equal) and its
@@ -310,13 +381,14 @@ def quality_scores(docs: DataFrame, trusted: DataFrame, id_col: str = "doc_id",
     spark = docs.sparkSession
     known = trusted.select(F.col(id_col).alias("__id")).distinct()
     held_out = F.pmod(F.xxhash64("__id"), F.lit(5)) == 0
-    # At most so many ids; the texts are picked where they are.
-    chosen = known.where(~held_out).orderBy(F.xxhash64("__id"), "__id").limit(training_texts)
-    model = word_model(docs.join(F.broadcast(chosen), F.col(id_col) == F.col("__id"), "left_semi").select(F.col(text_col).alias("text")))
+    good = staged(texts_of(docs, known.where(~held_out), id_col, text_col), "trusted-texts")
+    model = word_model(good, held_entries)
     measured = text_measures(spark, model, text_col) if model else F.when(F.regexp_count(text_or_empty(text_col), F.lit(WORD)) > 0, F.struct(
         F.lit(0.0).alias("log_perplexity"), F.lit(0.0).alias("log_repeats")))
-    scores = docs.select(F.col(id_col).alias("id"), F.col(lang_col).cast("string").alias("lang"), measured.alias("measured"))
-    scores = staged(scores.select("id", "lang", "measured.*"), "perplexity")
+    scores = docs.select(F.col(id_col).alias("id"), F.col(lang_col).cast("string").alias("lang"), measured.alias("measured")).select("id", "lang", "measured.*")
+    if model and model.rarer:
+        scores = with_rarer(scores, model.rarer)
+    scores = staged(scores.select("id", "lang", "log_perplexity", "log_repeats"), "perplexity")
     sample = scores.join(known.hint("merge"), F.col("id") == F.col("__id"), "left_semi").where(F.pmod(F.xxhash64("id"), F.lit(5)) == 0)
     measures = {"log_perplexity": "limit", "log_repeats": "repeats_limit"}
     by_lang, overall = language_limits(sample, measures, margin)

@@ -375,6 +375,21 @@ def test_perplexity_matches_a_plain_model(spark):
         assert got[i] is None if value is None else math.isclose(got[i], value, rel_tol=1e-6), texts[i]  # pairs add single-precision values
 
 
+def test_every_trusted_text_counts_however_little_tasks_hold(spark):
+    pick = random.Random(13)
+    words = ["".join(pick.choice(["ka", "lo", "mi", "ré"]) for _ in range(pick.randint(1, 3))) for _ in range(60)]
+    texts = [" ".join(pick.choices(words, k=pick.randint(1, 80))) for _ in range(150)] + ["", None, "unseen words only"]
+    df = spark.createDataFrame([(i, t, "en") for i, t in enumerate(texts)], "doc_id long, text string, lang string").repartition(3)
+    trusted = df.where("doc_id < 120").select("doc_id")
+    good = [r.text for r in df.where("doc_id < 120 and pmod(xxhash64(doc_id), 5) != 0").collect()]
+    want = plain_perplexities(good, [t or "" for t in texts], ngram_quality.word_model(spark.createDataFrame([(t,) for t in good], "text string")).spelling)
+    for held in (0, 40, ngram_quality.HELD_ENTRIES):
+        got = {r.doc_id: r.log_perplexity for r in ngram_quality.quality_scores(df, trusted, held_entries=held).collect()}
+        assert len(got) == len(texts)
+        for i, value in enumerate(want):
+            assert got[i] is None if value is None else math.isclose(got[i], value, rel_tol=1e-6), (held, texts[i])
+
+
 def test_repeated_words_are_not_good_text(spark):
     pick = random.Random(9)
     words = ["".join(pick.choice(["ka", "lo", "mi", "tu"]) for _ in range(pick.randint(1, 4))) for _ in range(150)]
