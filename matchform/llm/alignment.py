@@ -28,7 +28,7 @@ from matchform.llm.common import small_batches
 from matchform.llm.word_tokens import WordMemo, byte_letters, in_a_row, word_encoder
 
 BYTE_VOCABULARY, PIECE_VOCABULARY = "byte_bpe_50k.json", "piece_bpe_32k.model"
-BATCH_BYTES = 512 << 10
+BATCH_BYTES = 256 << 10
 WORDS_HELD = 100_000  # by each side
 # No token of either side reaches over a single space between two words, so texts are encoded in parts cut there.
 cut_words = re.compile(r"(?<=\S) (?=\S)").split
