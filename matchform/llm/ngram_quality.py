@@ -362,9 +362,10 @@ def quality_scores(docs: DataFrame, trusted: DataFrame, id_col: str = "doc_id",
     """Perplexity and repetition of every document and whether it is accepted.
 
     Args:
-        trusted: ids of documents of known good quality.  Four fifths of
-            them train the model; the others, which it has not seen, show
-            what perplexity and repetition good texts have in each language.
+        trusted: ids of documents of known good quality.  All of them show
+            how much good texts of each language repeat themselves.  Four
+            fifths train the model.  The others show what perplexity good
+            texts have, since it is lower for texts that the model has seen.
         margin: either limit is their median plus so many times its
             distance to the upper quartile (see ``language_limits``).
         held_entries: at most so many words and word pairs of the model are
@@ -389,9 +390,13 @@ def quality_scores(docs: DataFrame, trusted: DataFrame, id_col: str = "doc_id",
     if model and model.rarer:
         scores = with_rarer(scores, model.rarer)
     scores = staged(scores.select("id", "lang", "log_perplexity", "log_repeats"), "perplexity")
-    sample = scores.join(known.hint("merge"), F.col("id") == F.col("__id"), "left_semi").where(F.pmod(F.xxhash64("id"), F.lit(5)) == 0)
+    good_scores = staged(scores.join(known.hint("merge"), F.col("id") == F.col("__id"), "left_semi"), "trusted-scores")
+    unseen = good_scores.where(F.pmod(F.xxhash64("id"), F.lit(5)) == 0)
     measures = {"log_perplexity": "limit", "log_repeats": "repeats_limit"}
-    by_lang, overall = language_limits(sample, measures, margin)
+    by_lang, overall = language_limits(good_scores, {"log_repeats": "repeats_limit"}, margin)
+    unseen_by_lang, unseen_overall = language_limits(unseen, {"log_perplexity": "limit"}, margin)
+    by_lang = by_lang.join(unseen_by_lang.withColumnRenamed("__lang", "__unseen"), F.col("__lang").eqNullSafe(F.col("__unseen")), "left")
+    overall |= unseen_overall
     joined = scores.join(by_lang, F.col("lang").eqNullSafe(F.col("__lang")), "left")
     accepted = F.col("log_perplexity").isNotNull()
     for measure, name in measures.items():

@@ -401,6 +401,16 @@ def test_repeated_words_are_not_good_text(spark):
     assert not any(accepted[1000 + i] for i in range(10)) and sum(accepted[i] for i in range(200)) >= 195
 
 
+def test_every_trusted_text_counts_for_the_limit_of_repeats(spark):
+    pick = random.Random(14)
+    rows = [(i, " ".join(pick.choices(["ka", "lo", "mi", "ré", "tu"], k=pick.randint(20, 90))), "en") for i in range(80)]
+    df = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    scored = ngram_quality.quality_scores(df, df.where("doc_id < 60").select("doc_id"), margin=2.0).collect()
+    repeats = sorted(r.log_repeats for r in scored if r.doc_id < 60)
+    middle, upper = repeats[29], repeats[44]
+    assert len(scored) == 80 and all(math.isclose(r.repeats_limit, middle + 2.0 * (upper - middle)) for r in scored)
+
+
 def test_few_texts_and_outliers_hardly_move_a_language_limit(spark):
     rows = [("en", 1 + i / 1000) for i in range(400)] + [("fr", 1.1)] + [("de", 1 + i / 50) for i in range(20)]
     limits = lambda more: ngram_quality.language_limits(spark.createDataFrame(rows + more, "lang string, score double"), {"score": "limit"}, 3.0)
