@@ -15,7 +15,8 @@ from __future__ import annotations
 
 import os
 import re
-from collections.abc import Iterator
+from array import array
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -25,11 +26,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from matchform.llm.common import small_batches
-from matchform.llm.word_tokens import WordMemo, byte_letters, in_a_row, word_encoder
+from matchform.llm.word_tokens import byte_letters, in_a_row, word_encoder
 
 BYTE_VOCABULARY, PIECE_VOCABULARY = "byte_bpe_50k.json", "piece_bpe_32k.model"
-BATCH_BYTES = 256 << 10
-WORDS_HELD = 100_000  # by each side
+BATCH_BYTES = 512 << 10
+WORDS_HELD = 100_000  # of late, and as many from before
+LINK_BYTES = 8  # the ids of both sides, each as a big-endian 32-bit integer
 # No token of either side reaches over a single space between two words, so texts are encoded in parts cut there.
 cut_words = re.compile(r"(?<=\S) (?=\S)").split
 
@@ -37,7 +39,7 @@ cut_words = re.compile(r"(?<=\S) (?=\S)").split
 class Side:
     """One tokenizer: the ids of a word with the space before it, and every id's bytes."""
 
-    def __init__(self, word_ids: WordMemo, tokens: list[bytes]):
+    def __init__(self, word_ids: Callable[[list[str]], Iterable[list[int]]], tokens: list[bytes]):
         self.word_ids, self.tokens = word_ids, pa.array(tokens, pa.binary())
         self.sizes = np.array([len(t) for t in tokens], np.int64)
 
@@ -48,7 +50,7 @@ class Side:
         tokenizer, letters = Tokenizer.from_str(definition), {letter: byte for byte, letter in byte_letters().items()}
         tokenizer.encode_special_tokens = True
         names = [tokenizer.id_to_token(i) or "" for i in range(tokenizer.get_vocab_size())]
-        return cls(WordMemo(word_encoder(tokenizer, " "), WORDS_HELD), [bytes(letters[c] for c in n) if all(c in letters for c in n) else n.encode() for n in names])
+        return cls(word_encoder(tokenizer, " "), [bytes(letters[c] for c in n) if all(c in letters for c in n) else n.encode() for n in names])
 
     @classmethod
     def of_pieces(cls, model: bytes) -> Side:
@@ -56,14 +58,9 @@ class Side:
 
         pieces = SentencePieceProcessor(model_proto=model)
         names = [(pieces.id_to_piece(i), pieces.is_byte(i)) for i in range(len(pieces))]
-        return cls(WordMemo(lambda words: pieces.encode(words, num_threads=1), WORDS_HELD),
+        return cls(lambda words: pieces.encode(words, num_threads=1),
                    [bytes([int(n[3:5], 16)]) if raw else n.replace("▁", " ").encode() for n, raw in names])
 
-    def encode(self, words: list[str], codes: np.ndarray, last: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Ids of all texts in a row, and their number up to the end of each text; ``codes`` numbers the texts' words."""
-        packed = in_a_row(pa.array(self.word_ids(words), pa.binary()), codes, last)
-        return np.frombuffer(packed.buffers()[2] or b"", "<u4").astype(np.int64), np.cumsum(pc.binary_length(packed).to_numpy(), dtype=np.int64) // 4
-
 
 def covering(a: pd.DataFrame, b: pd.DataFrame) -> tuple[np.ndarray, np.ndarray]:
     """All pairs of tokens that share bytes, as their numbers in ``a`` and ``b``.
@@ -83,18 +80,33 @@ class Aligner:
 
     def __init__(self, a: Side, b: Side):
         self.a, self.b = a, b
+        self.memo, self.older = {}, {}
         # Ids as text with what follows them: another token, the other side or the next group, nothing.
         a_names = [f"{i}{after}" for i in range(len(a.sizes)) for after in ",|"]
         self.names = pa.array(a_names + [f"{i}{after}" for i in range(len(b.sizes)) for after in (",", ";", "")], pa.binary())
         self.b_names = len(a_names)
 
+    def word_ids(self, words: list[str]) -> list[pa.Array]:
+        """For each side the packed ids of different words; those met of late aren't encoded again."""
+        if len(self.memo) > WORDS_HELD:
+            self.memo, self.older = {}, self.memo
+        memo, older = self.memo, self.older
+        missing = [w for w in words if w not in memo]
+        memo.update([(w, older[w]) for w in missing if w in older])
+        new = [w for w in missing if w not in older]
+        memo.update(zip(new, zip(*[[array("I", ids).tobytes() for ids in side.word_ids(new)] for side in (self.a, self.b)])))
+        found = [memo[w] for w in words]
+        return [pa.array([ids[side] for ids in found], pa.binary()) for side in (0, 1)]
+
     def align(self, texts: list[str]) -> list[pa.Array]:
         """Per text: tokens of each side, pairs that share bytes, links and groups; nothing where a side can't give the text back."""
         parts = [cut_words(t) if t else [] for t in texts]
         last = np.cumsum([len(p) for p in parts], dtype=np.int64)
         coded = pa.array([w for p in parts for w in p], pa.string()).dictionary_encode()
         words = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
-        sides = [(side, *side.encode(words, coded.indices.to_numpy(), last)) for side in (self.a, self.b)]
+        packed = [in_a_row(ids, coded.indices.to_numpy(), last) for ids in self.word_ids(words)]
+        sides = [(side, np.frombuffer(ids.buffers()[2] or b"", "<u4").astype(np.int64), np.cumsum(pc.binary_length(ids).to_numpy(), dtype=np.int64) // 4)
+                 for side, ids in zip((self.a, self.b), packed)]
         spaced = pa.array([b" " + t.encode() if t else b"" for t in texts], pa.binary())
         same = np.logical_and(*[pc.equal(in_a_row(s.tokens, ids, ends), spaced).to_numpy(zero_copy_only=False) for s, ids, ends in sides])
         frames, counts = [], []
@@ -115,12 +127,13 @@ class Aligner:
         closes_a = partner >= 0
         partner = partner[closes_a]
         links = np.bincount(a_text[closes_a], minlength=len(texts))
-        return [*[pa.array(c) for c in counts], pa.array(shared), *[self.listed(ids, links) for ids in (a_ids[closes_a], b_ids[partner])],
+        return [*[pa.array(c) for c in counts], pa.array(shared), self.packed((a_ids[closes_a] << 32) + b_ids[partner], links),
                 self.groups(a_ids, b_ids, closes_a, partner, counts)]
 
     @staticmethod
-    def listed(ids: np.ndarray, links: np.ndarray) -> pa.Array:
-        return pa.ListArray.from_arrays(pa.array(np.concatenate(([0], np.cumsum(links))).astype(np.int32)), pa.array(ids.astype(np.int32)))
+    def packed(keys: np.ndarray, links: np.ndarray) -> pa.Array:
+        ends = np.concatenate(([0], np.cumsum(links))) * LINK_BYTES
+        return pa.Array.from_buffers(pa.binary(), len(links), [None, pa.py_buffer(ends.astype(np.int32)), pa.py_buffer(keys.astype(">i8"))])
 
     def groups(self, a_ids: np.ndarray, b_ids: np.ndarray, closes_a: np.ndarray, closing_b: np.ndarray, counts: list[np.ndarray]) -> pa.Array:
         """The groups of each text as ``a1,a2|b1;a3|b2,b3``."""
@@ -150,9 +163,10 @@ def align_tokenizers(docs: DataFrame, keep: list[str], text_col: str = "text", b
     ``TOKENIZER_DIR``; their contents reach the executors as a broadcast.
 
     Returns the columns ``keep`` as a struct ``kept``, the number of tokens
-    ``n_a`` and ``n_b``, ``n_shared`` pairs with bytes in common, ``link_a``
-    and ``link_b`` (ids of tokens that end together, in order; two lists take
-    a quarter of the memory of one with pairs) and the ``groups`` as text.
+    ``n_a`` and ``n_b``, ``n_shared`` pairs with bytes in common, the ids of
+    tokens that end together, in order, packed as ``links`` and as the lists
+    ``link_a`` and ``link_b``, and the ``groups`` as text.  The lists are made
+    only where they are used; stored texts need far less memory without them.
     A missing or empty text, or one that either side can't give back byte
     for byte, has no tokens, links or groups.
     """
@@ -164,16 +178,25 @@ def align_tokenizers(docs: DataFrame, keep: list[str], text_col: str = "text", b
         for batch in batches:
             for part in small_batches([batch], "text", BATCH_BYTES):
                 yield pa.RecordBatch.from_arrays([part.column("kept"), *aligner.align(part.column("text").to_pylist())],
-                                                 names=["kept", "n_a", "n_b", "n_shared", "link_a", "link_b", "groups"])
+                                                 names=["kept", "n_a", "n_b", "n_shared", "links", "groups"])
 
     kind = rows.schema["kept"].dataType.simpleString()
-    return rows.mapInArrow(align, f"kept {kind}, n_a long, n_b long, n_shared long, link_a array<int>, link_b array<int>, groups string")
+    aligned = rows.mapInArrow(align, f"kept {kind}, n_a long, n_b long, n_shared long, links binary, groups string")
+    return aligned.withColumns({f"link_{side}": linked_ids(at)("links") for at, side in enumerate("ab")})
+
+
+def linked_ids(side: int) -> Callable[..., Column]:
+    """Function that lists the ids of one side (0 or 1) in packed links."""
+    return F.udf(lambda links: np.frombuffer(links, ">i4")[side::2].tolist(), "array<int>", useArrow=False)
 
 
 def link_counts(aligned: DataFrame) -> DataFrame:
     """How often each pair of ids is linked over all texts: ``a``, ``b`` and ``n``."""
-    links = aligned.select(F.explode(F.arrays_zip("link_a", "link_b")).alias("link"))
-    return links.groupBy(F.col("link.link_a").alias("a"), F.col("link.link_b").alias("b")).agg(F.count(F.lit(1)).alias("n"))
+    size = F.octet_length("links")
+    starts = F.when(size > 0, F.sequence(F.lit(1), size, F.lit(LINK_BYTES)))
+    links = aligned.select("links", F.explode(starts).alias("start")).groupBy(F.substring("links", F.col("start"), F.lit(LINK_BYTES)).alias("link"))
+    a, b = (F.conv(F.hex(F.substring("link", at, 4)), 16, 10).cast("int") for at in (1, 5))
+    return links.agg(F.count(F.lit(1)).alias("n")).select(a.alias("a"), b.alias("b"), "n")
 
 
 def link_support(aligned: DataFrame) -> Column:
@@ -185,17 +208,10 @@ def link_support(aligned: DataFrame) -> Column:
     best = n == counts.groupby("b")["n"].transform("max").to_numpy()
     shared = aligned.sparkSession.sparkContext.broadcast((keys[order], n[order], best[order]))
 
-    def summed(link_a: pa.Array, link_b: pa.Array) -> pa.Array:
+    def support(links: bytes | None) -> tuple[int, int]:
         keys, n, best = shared.value
-        ends = np.concatenate(([0], np.cumsum(pc.fill_null(pc.list_value_length(link_a), 0).to_numpy(zero_copy_only=False))))
-        a, b = (x.to_numpy(zero_copy_only=False).astype(np.int64) for x in (link_a.flatten(), link_b.flatten()))
-        at = np.searchsorted(keys, (a << 32) + b)
-        sums = [np.concatenate(([0], np.cumsum(x[at], dtype=np.int64)))[ends] for x in (best, n)]
-        return pa.StructArray.from_arrays([pa.array(np.diff(s)) for s in sums], names=["n_best", "count_sum"])
-
-    @F.arrow_udf("struct<n_best:long,count_sum:long>")
-    def support(link_a: pa.Array, link_b: pa.Array) -> pa.Array:
-        # In parts, since a batch of texts can hold tens of millions of links.
-        return pa.concat_arrays([summed(link_a.slice(at, 500), link_b.slice(at, 500)) for at in range(0, max(len(link_a), 1), 500)])
-
-    return support("link_a", "link_b")
+        at = np.searchsorted(keys, np.frombuffer(links or b"", ">i8").astype(np.int64))
+        return int(best[at].sum()), int(n[at].sum())
+
+    # Without Arrow, whose batches would hold the links of up to 10,000 texts, several times over and outside the heap.
+    return F.udf(support, "struct<n_best:long,count_sum:long>", useArrow=False)("links")

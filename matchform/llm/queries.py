@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from matchform.llm.alignment import align_tokenizers, link_support
+from matchform.llm.alignment import LINK_BYTES, align_tokenizers, link_support
 from matchform.llm.byte_pairs import token_bytes, token_ids
 from matchform.llm.centroids import cluster_vectors, whole_components
 from matchform.llm.common import staged, text_or_empty, word_count
@@ -113,9 +113,9 @@ def vector_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 def token_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
     """How two vocabularies cut every document: common cuts, and links with how often their ids are linked in all documents."""
     aligned = align_tokenizers(read_table(spark, data_dir, "documents"), ["doc_id"])
-    aligned = staged(aligned.select("kept.doc_id", "n_a", "n_b", "n_shared", "link_a", "link_b", F.when(F.col("n_a") > 0, F.sha2("groups", 256)).otherwise("").alias("groups_sha256")),
+    aligned = staged(aligned.select("kept.doc_id", "n_a", "n_b", "n_shared", "links", F.when(F.col("n_a") > 0, F.sha2("groups", 256)).otherwise("").alias("groups_sha256")),
                      "token-links")
-    n_links = F.size("link_a").cast("long")
+    n_links = (F.octet_length("links") / LINK_BYTES).cast("long")
     # Every group ends with one link, since both sides' last tokens end there.
     return aligned.withColumn("support", link_support(aligned)).select(
         "doc_id", "n_a", "n_b", n_links.alias("n_groups"), n_links.alias("n_links"), "support.n_best", "support.count_sum", "groups_sha256", "n_shared")

@@ -73,6 +73,15 @@ def test_alignment_matches_both_libraries(docs):
         assert row.support == (sum(counts[x] == best[x[1]] for x in links), sum(counts[x] for x in links))
 
 
+def test_link_support_takes_few_texts_at_a_time(spark):
+    links = [[(1, 5), (2, 6), (1, 5)], [(1, 6)], [], None]
+    texts = spark.createDataFrame([(None if x is None else np.array(x, ">i4").tobytes(),) for x in links], "links binary")
+    supported = texts.select("links", alignment.link_support(texts).alias("support"))
+    assert [tuple(r.support) for r in supported.collect()] == [(3, 5), (1, 1), (0, 0), (0, 0)]
+    # An Arrow batch would hold the links of up to 10,000 texts.
+    assert "ArrowEvalPython" not in supported._jdf.queryExecution().executedPlan().toString()
+
+
 def test_packed_ids_are_those_of_whole_texts(docs, spark):
     from tokenizers import Tokenizer
 
